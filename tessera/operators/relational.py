@@ -119,11 +119,10 @@ def table_shape(df: DataFrame) -> DataFrame:
 def value_counts(df: DataFrame, col: str, places: int = 2) -> DataFrame:
     """Count per non-null value and its percent of all rows (nulls count in
     the denominator), most frequent first."""
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.count()
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-    # `total` is a single row, so the cross join only attaches one value.
-    return (counts.crossJoin(F.broadcast(total))
-            .select(col, "count", F.bround(100.0 * F.col("count") / F.col("_total"), places).alias("percent"))
+    return (counts.select(col, "count", F.bround(100.0 * F.col("count") / F.lit(max(total, 1)), places)
+                          .alias("percent"))
             .orderBy(F.desc("count"), col))
 
 

@@ -330,6 +330,14 @@ def weighted_bridge(links: DataFrame, owner: str, member: str) -> DataFrame:
             .select(owner, member, (F.lit(1.0) / F.col("_m")).alias("weight")))
 
 
+def merge_latest(current: DataFrame, changes: DataFrame, keys: Sequence[str],
+                 version_col: str) -> DataFrame:
+    """Upsert by key keeping the greatest version.  The merge is a max over a
+    union, so merging the same rows again, or in any split and order, gives the
+    same table."""
+    return latest_per_key(current.unionByName(changes.select(*current.columns)), keys, version_col)
+
+
 def latest_rentals(rental: DataFrame) -> DataFrame:
     """The rental extract reduced to one row per rental_id, latest last_update."""
     return latest_per_key(rental, ["rental_id"], "last_update")
