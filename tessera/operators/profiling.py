@@ -94,19 +94,19 @@ def _global_quantiles(vals: DataFrame, probs: Sequence[float], buckets: int,
         acc += counts[b]
     pos = [p * (n - 1) for p in probs]
     needed = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
-    # Only the buckets holding a needed rank are ranked.
+    # Only the buckets holding a needed rank are ranked, all in one job.
     wanted = {}
     for r in needed:
         for b in sorted(counts):
             if offsets[b] <= r < offsets[b] + counts[b]:
                 wanted.setdefault(b, []).append(r - offsets[b])
-    picked = {}
-    for b, local in wanted.items():
-        rows = (ranged.where(F.col("_bucket") == b)
-                .withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy("_v")) - 1)
-                .where(F.col("_r").isin(local)).select("_r", "_v").collect())
-        for r in rows:
-            picked[offsets[b] + r["_r"]] = r["_v"]
+    local = F.create_map(*[x for b, rs in wanted.items()
+                           for x in (F.lit(b), F.array(*[F.lit(r) for r in rs]))])
+    rows = (ranged.where(F.col("_bucket").isin(list(wanted)))
+            .withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy("_v")) - 1)
+            .where(F.array_contains(F.element_at(local, F.col("_bucket")), F.col("_r")))
+            .select("_bucket", "_r", "_v").collect())
+    picked = {offsets[r["_bucket"]] + r["_r"]: r["_v"] for r in rows}
     qs = []
     for x in pos:
         lo, hi = picked[int(math.floor(x))], picked[int(math.ceil(x))]
@@ -351,3 +351,76 @@ def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     step = (g1 - g0) / (points - 1)
     return sums.select("point", (F.lit(g0) + F.col("point") * F.lit(step)).alias("value"),
                        (F.col("s") / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density")).orderBy("point")
+
+
+def chi2_sf(x: float, dof: float) -> float:
+    """Upper tail of the chi-square distribution: the regularized upper
+    incomplete gamma Q(dof/2, x/2), by its series below a+1 and its continued
+    fraction above."""
+    if dof <= 0:
+        return float("nan")
+    a, z = dof / 2.0, x / 2.0
+    if z <= 0:
+        return 1.0
+    log_pre = -z + a * math.log(z) - math.lgamma(a)
+    if z < a + 1:
+        term, total, n = 1.0 / a, 1.0 / a, a
+        for _ in range(10000):
+            n += 1
+            term *= z / n
+            total += term
+            if abs(term) < abs(total) * 1e-16:
+                break
+        return max(0.0, 1.0 - total * math.exp(log_pre))
+    tiny = 1e-300
+    b = z + 1 - a
+    c, d = 1 / tiny, 1 / b
+    h = d
+    for i in range(1, 10000):
+        an = -i * (i - a)
+        b += 2
+        d = an * d + b
+        d = tiny if abs(d) < tiny else d
+        c = b + an / c
+        c = tiny if abs(c) < tiny else c
+        d = 1 / d
+        delta = d * c
+        h *= delta
+        if abs(delta - 1) < 1e-16:
+            break
+    return math.exp(log_pre) * h
+
+
+def little_mcar(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Little's test that values are missing completely at random.
+
+    Spark computes, in two aggregate passes, the available-case means, the
+    pairwise-complete sample covariances and the per-pattern counts and means;
+    the statistic itself needs only those (p x p and patterns x p numbers)."""
+    import numpy as np
+
+    p = len(cols)
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                 *[F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"c{i}_{j}")
+                   for i, j in pairs]).first()
+    mu = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else np.nan for i in range(p)], dtype=float)
+    S = np.full((p, p), np.nan)
+    for i, j in pairs:
+        v = row[f"c{i}_{j}"]
+        S[i, j] = S[j, i] = np.nan if v is None else v
+    observed = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols])
+    pats = df.groupBy(observed.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).collect()
+    d2, dof = 0.0, -p
+    for pat in pats:
+        idx = [i for i, ch in enumerate(pat["pattern"]) if ch == "1"]
+        if not idx:
+            continue
+        diff = np.array([pat[f"m{i}"] for i in idx], dtype=float) - mu[idx]
+        sub = S[np.ix_(idx, idx)]
+        d2 += pat["n"] * float(diff @ np.linalg.pinv(sub) @ diff)
+        dof += len(idx)
+    spark = df.sparkSession
+    pval = chi2_sf(d2, dof) if dof > 0 else None
+    return spark.createDataFrame([(float(d2), int(dof), pval)], "d2 double, dof int, p_value double")
