@@ -264,7 +264,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     counts = ranged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
         Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_c")
-    return (ranked.join(offsets, [*keys, "_bucket"])
+    return (ranged.join(offsets, [*keys, "_bucket"])
             .withColumn(name, F.col("_off") + F.row_number().over(
                 Window.partitionBy(*keys, "_bucket").orderBy(*order)) - 1)
             .drop("_bucket", "_off"))
