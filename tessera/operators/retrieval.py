@@ -29,6 +29,9 @@ def vector_top_k(queries: DataFrame, corpus: DataFrame, k: int, query_id: str, c
                  exclude_self: bool = False, block_rows: int = 4096) -> DataFrame:
     """Exact k most cosine-similar corpus rows per query: ``qid, rank, cid,
     similarity``; ties by corpus id.  ``exclude_self`` drops cid == qid."""
+    # Rows without a vector have no similarity and take no part.
+    queries = queries.where(F.col(query_vec).isNotNull())
+    corpus = corpus.where(F.col(corpus_vec).isNotNull())
     nq, nc = queries.count(), corpus.count()
     bq, bc = _blocks(nq, block_rows), _blocks(nc, block_rows)
     q = (queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("v"))

@@ -437,7 +437,7 @@ GROUP BY beds ORDER BY mean_price DESC NULLS LAST, beds
 """
 
 QUANTILES_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, {p} AS probability, quantile_cont({c}, {p}) AS value FROM listing"
+    f"SELECT '{c}' AS column_name, CAST({p} AS DOUBLE) AS probability, quantile_cont({c}, {p}) AS value FROM listing"
     for c in ["unformattedPrice", "area"] for p in [0.25, 0.5, 0.75, 0.99])
 
 DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(

@@ -108,7 +108,7 @@ def tree_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def _doc_predictions(spark, root):
     rows = document_rows(spark, root)
-    return rows.withColumn("predicted", (F.col("n_chars") >= 1000).cast("int"))
+    return rows.withColumn("predicted", F.when(F.col("n_chars") >= 1000, 1).otherwise(0))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:

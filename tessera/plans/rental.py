@@ -402,3 +402,41 @@ SELECT DISTINCT 'rating' AS column_name, rating AS value FROM film
 UNION ALL
 SELECT DISTINCT 'special_features', special_features FROM film
 """
+
+
+def _stream_dims(spark, root):
+    s = {n: read_table(spark, root, n) for n in SOURCES}
+    s["nation"] = read_table(spark, root, "nation")
+    return s, _dimensions(s)
+
+
+def rental_stream_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain the rental fact from the rental extract read as a stream; the
+    stream runs until all available input is processed, and the merged fact
+    is returned."""
+    from tessera.streaming import rental as st
+    s, dims = _stream_dims(spark, root)
+    state = work_path(spark, root, "rental", "stream")
+    dims = {k: v.checkpoint() for k, v in dims.items()}
+    q = st.maintain_rental_fact(st.rental_stream(spark, root), s["inventory"], dims, state)
+    q.awaitTermination()
+    return st.read_rental_fact(spark, state)
+
+
+def rental_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rentals and returns per store, maintained from the rental stream."""
+    from tessera.streaming import rental as st
+    state = work_path(spark, root, "rental", "stream_daily")
+    q = st.maintain_daily_counts(st.rental_stream(spark, root), read_table(spark, root, "inventory"), state)
+    q.awaitTermination()
+    return st.read_daily_counts(spark, state)
+
+
+RENTAL_STREAM_FACT_SQL = RENTAL_FACT_LOAD_SQL
+
+RENTAL_STREAM_DAILY_SQL = "WITH " + LATEST_RENTALS_SQL + """
+SELECT i.store_id, CAST(r.rental_date AS DATE) AS rental_day, count(*) AS rentals,
+       count(r.return_date) AS returns
+FROM latest r LEFT JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY ALL
+"""

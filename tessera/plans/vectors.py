@@ -228,8 +228,9 @@ def write_collection(spark: SparkSession, root: str) -> DataFrame:
 
 _SIM_CTE = """
 q AS (SELECT vec_id // 4 AS question_id, CAST(vec_id % 4 AS INTEGER) AS variant_no, embedding::DOUBLE[] AS e
-      FROM embeddings WHERE vec_id < 20),
-c AS (SELECT vec_id AS chunk_id, label, embedding::DOUBLE[] AS e FROM embeddings WHERE vec_id >= 20),
+      FROM embeddings WHERE vec_id < 20 AND embedding IS NOT NULL),
+c AS (SELECT vec_id AS chunk_id, label, embedding::DOUBLE[] AS e FROM embeddings
+      WHERE vec_id >= 20 AND embedding IS NOT NULL),
 """
 
 VECTOR_TOP_K_SQL = "WITH " + _SIM_CTE + """
