@@ -8,13 +8,19 @@ values into one task: see :func:`exact_quantiles`.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+# Parts of this module run inside Python workers; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _null_safe_on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column | None:
     if not keys:

@@ -34,15 +34,23 @@ NN_FEATURES = [f"nn_{c}_{s}" for c in NN_COLS for s in ("mean", "median", "std",
 def document_rows(spark: SparkSession, root: str) -> DataFrame:
     """Labelled documents with length features: characters, blank-separated
     words and lines."""
+    text = F.coalesce(F.col("text"), F.lit(""))
     docs = read_table(spark, root, "documents").select(
-        "doc_id", F.col("n_chars").cast("double").alias("n_chars"),
-        F.size(F.filter(F.split(F.col("text"), " "), lambda w: w != "")).cast("double").alias("words"),
-        F.size(F.split(F.col("text"), "\n")).cast("double").alias("lines"))
+        "doc_id",
+        # A missing character count is taken from the text itself.
+        F.coalesce(F.col("n_chars"), F.length("text"), F.lit(0)).cast("double").alias("n_chars"),
+        F.size(F.filter(F.split(text, " "), lambda w: w != "")).cast("double").alias("words"),
+        F.size(F.split(text, "\n")).cast("double").alias("lines"))
     return read_table(spark, root, "labels").join(docs, "doc_id")
 
 
+def _labelled(df: DataFrame, label: str) -> DataFrame:
+    """Rows whose label is known; the others cannot train or score a model."""
+    return df.where(F.col(label).isNotNull())
+
+
 def _quality_split(spark, root):
-    rows = document_rows(spark, root)
+    rows = _labelled(document_rows(spark, root), "quality")
     return fe.split_stratified(rows, "doc_id", "quality", 0.2, 42).checkpoint()
 
 
@@ -122,7 +130,7 @@ def misclassification_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _toxicity_split(spark, root):
-    rows = document_rows(spark, root)
+    rows = _labelled(document_rows(spark, root), "toxic")
     return fe.split_train_test(rows, "doc_id", 0.3, 42).checkpoint()
 
 
@@ -161,7 +169,8 @@ def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def forest_random_search(spark: SparkSession, root: str, n_iter: int = 8, folds: int = 5) -> DataFrame:
     """Random search of forest settings for the toxicity share, ranked by
     five-fold cross-validated MSE."""
-    rows = document_rows(spark, root).select(*DOC_FEATURES, F.col("toxic").cast("double").alias("toxic"))
+    rows = _labelled(document_rows(spark, root), "toxic").select(
+        *DOC_FEATURES, F.col("toxic").cast("double").alias("toxic"))
     return md.random_search(rows.checkpoint(), DOC_FEATURES, "toxic", n_iter=n_iter, folds=folds)
 
 

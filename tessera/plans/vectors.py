@@ -28,6 +28,11 @@ def _emb(spark, root) -> DataFrame:
     return read_table(spark, root, "embeddings")
 
 
+def _vectors(spark, root) -> DataFrame:
+    """Embeddings that have a vector: rows without one cannot be clustered."""
+    return _emb(spark, root).where(F.col("embedding").isNotNull())
+
+
 def _centres(df: DataFrame, ids: list[int]) -> list[list[float]]:
     rows = {r["vec_id"]: r["embedding"] for r in df.where(F.col("vec_id").isin(ids)).select("vec_id", "embedding").collect()}
     return [list(map(float, rows[i])) for i in ids]
@@ -46,6 +51,7 @@ def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _other_metric(df: DataFrame, metric: str, k: int) -> DataFrame:
+    df = df.where(F.col("embedding").isNotNull())
     points, _ = cl.kmeans_fixed(df, "embedding", _centres(df, list(range(k))), metric, rounds=3)
     return points
 
@@ -60,12 +66,12 @@ def kmeans_other_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
-    points, _, _ = cl.fit_kmeans(_emb(spark, root), "embedding", 7, n_init=10)
+    points, _, _ = cl.fit_kmeans(_vectors(spark, root), "embedding", 7, n_init=10)
     return points.select("vec_id", F.col("cluster").cast("int"))
 
 
 def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
-    rows = cl.elbow(_emb(spark, root), "embedding", 2, 10, n_init=10)
+    rows = cl.elbow(_vectors(spark, root), "embedding", 2, 10, n_init=10)
     return spark.createDataFrame(rows, "k int, wcss double, knee boolean")
 
 
@@ -99,18 +105,18 @@ def cluster_drivers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silhouette_score(spark: SparkSession, root: str) -> DataFrame:
-    s = cl.silhouette(_emb(spark, root), "embedding", "label")
+    s = cl.silhouette(_vectors(spark, root), "embedding", "label")
     return spark.createDataFrame([(s,)], "silhouette double")
 
 
 def reduce_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    return cl.principal_components(_emb(spark, root).select("vec_id", "embedding"), "embedding", 3)
+    return cl.principal_components(_vectors(spark, root).select("vec_id", "embedding"), "embedding", 3)
 
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
     """Five most cosine-similar other embeddings after standardizing each
     position."""
-    std = cl.standardize_vectors(_emb(spark, root), "embedding", "z").select("vec_id", "z").checkpoint()
+    std = cl.standardize_vectors(_vectors(spark, root), "embedding", "z").select("vec_id", "z").checkpoint()
     hits = rt.vector_top_k(std, std, 5, "vec_id", "vec_id", "z", "z", exclude_self=True)
     return hits.select(F.col("qid").alias("vec_id"), "rank", F.col("cid").alias("neighbour_id"), "similarity")
 
