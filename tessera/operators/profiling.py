@@ -262,10 +262,27 @@ def partly_missing_columns(df: DataFrame) -> list[str]:
 
 
 def missing_correlation(df: DataFrame) -> DataFrame:
-    """Correlation of null indicators of the partly missing columns."""
+    """Pearson correlation of the null indicators of the partly missing
+    columns.  Indicators are 0/1, so every pairwise statistic follows from the
+    row counts per null pattern: one grouped count (patterns are few) replaces
+    a pass with one correlation aggregate per pair."""
     cols = partly_missing_columns(df)
-    ind = df.select(*[F.col(c).isNull().cast("int").alias(c) for c in cols])
-    return correlation_pairs(ind, cols)
+    spark = df.sparkSession
+    schema = "column_a string, column_b string, correlation double"
+    if not cols:
+        return spark.createDataFrame([], schema)
+    pats = df.groupBy(null_pattern(cols).alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = sum(r["n"] for r in pats)
+    ones = {c: sum(r["n"] for r in pats if r["p"][i] == "1") for i, c in enumerate(cols)}
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            both = sum(r["n"] for r in pats if r["p"][i] == "1" and r["p"][j] == "1")
+            cov = both / total - (ones[a] / total) * (ones[b] / total)
+            va = ones[a] / total * (1 - ones[a] / total)
+            vb = ones[b] / total * (1 - ones[b] / total)
+            rows.append((a, b, cov / math.sqrt(va * vb) if va > 0 and vb > 0 else None))
+    return spark.createDataFrame(rows, schema)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

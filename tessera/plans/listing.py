@@ -459,3 +459,13 @@ MISSING_PATTERNS_SQL = (
     "SELECT pattern, count(*) AS rows, count(*) / (SELECT count(*) FROM listing) AS share FROM ("
     "SELECT concat(" + ", ".join(f"CASE WHEN \"{c}\" IS NULL THEN '1' ELSE '0' END" for c in LISTING_COLUMNS)
     + ") AS pattern FROM listing) GROUP BY pattern")
+
+MISSING_CORRELATION_SQL = (
+    "WITH ind AS (SELECT " + ", ".join(f'CAST("{c}" IS NULL AS INTEGER) AS "{c}"' for c in LISTING_COLUMNS)
+    + " FROM listing), s AS (SELECT count(*) AS t, "
+    + ", ".join(f'sum("{c}") AS "n_{c}"' for c in LISTING_COLUMNS) + " FROM ind) "
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+        f"(SELECT corr(\"{a}\", \"{b}\") FROM ind) AS correlation FROM s "
+        f"WHERE \"n_{a}\" > 0 AND \"n_{a}\" < t AND \"n_{b}\" > 0 AND \"n_{b}\" < t"
+        for a in LISTING_COLUMNS for b in LISTING_COLUMNS))
