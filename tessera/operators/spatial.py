@@ -4,8 +4,9 @@ Points become 3-D unit vectors and are bucketed into cubes of side r (chord
 length).  Each query looks only at the 27 cubes around its own, and is settled
 once at least k candidates lie within chord distance r: the true k nearest are
 then all among them, because chord and great-circle distance order points the
-same way.  Unsettled queries retry with r doubled, so dense areas finish at a
-small radius (few candidates per query) while sparse ones widen.  At r >= 2 the
+same way.  Unsettled queries retry with a larger r (fourfold by default), so
+dense areas finish at a small radius (few candidates per query) while sparse
+ones widen.  At r >= 2 the
 27 cubes cover the whole sphere and every remaining query is settled.
 """
 
@@ -30,7 +31,7 @@ def _cells(r: float):
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int = 10, query_id: str = "row_id",
              point_id: str = "row_id", lat: str = "latitude", lon: str = "longitude",
-             exclude_self: bool = True, start_miles: float = 0.25, growth: float = 2.0) -> DataFrame:
+             exclude_self: bool = True, start_miles: float = 0.5, growth: float = 4.0) -> DataFrame:
     """For each query row, its k nearest points by great-circle distance.
 
     Output: query_id (as ``row_id``), rank 1..k, neighbour_id, distance_miles.
