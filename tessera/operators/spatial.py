@@ -6,8 +6,8 @@ once at least k candidates lie within chord distance r: the true k nearest are
 then all among them, because chord and great-circle distance order points the
 same way.  Unsettled queries retry with a larger r (fourfold by default), so
 dense areas finish at a small radius (few candidates per query) while sparse
-ones widen.  At r >= 2 the
-27 cubes cover the whole sphere and every remaining query is settled.
+ones widen.  At r >= 2 the 27 cubes cover the whole sphere and every remaining
+query is settled.
 """
 
 from __future__ import annotations
