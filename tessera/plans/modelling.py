@@ -115,8 +115,11 @@ def tree_rules(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _doc_predictions(spark, root):
-    rows = document_rows(spark, root)
-    return rows.withColumn("predicted", F.when(F.col("n_chars") >= 1000, 1).otherwise(0))
+    """Labels with the rule 'at least 1000 characters by the recorded count'
+    (a missing count predicts 0)."""
+    docs = read_table(spark, root, "documents").select("doc_id", "n_chars")
+    return (read_table(spark, root, "labels").join(docs, "doc_id")
+            .withColumn("predicted", F.when(F.col("n_chars") >= 1000, 1).otherwise(0)))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
