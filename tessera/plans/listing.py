@@ -15,7 +15,8 @@ from tessera.operators.relational import drop_duplicate_rows as _dedupe
 from tessera.operators.relational import top_k
 from tessera.operators.spatial import knn_join, neighbour_summary
 from tessera.session import work_path
-from tessera.sources.tables import overwrite_table, read_table
+from tessera.sources.publish import publish_version
+from tessera.sources.tables import read_table
 
 NUMERIC = ["unformattedPrice", "beds", "baths", "area", "latitude", "longitude"]
 SCALED = {"beds": "beds", "baths": "baths", "area": "area", "unformattedPrice": "price"}
@@ -32,10 +33,11 @@ def cleaned_listings(spark: SparkSession, root: str) -> tuple[DataFrame, fe.List
 def clean_listings(spark: SparkSession, root: str) -> DataFrame:
     """Clean the scrape, write the cleaned table and record the two caps."""
     df, state = cleaned_listings(spark, root)
-    path = work_path(spark, root, "listing", "clean_listings")
-    overwrite_table(df, path)
-    spark.createDataFrame([("unformattedPrice", state.price_cap), ("area", state.area_cap)],
-                          "column_name string, cap double").write.mode("overwrite").parquet(path + "_caps")
+    tables = work_path(spark, root, "listing")
+    path, _ = publish_version(df, tables, "clean_listings")
+    caps = spark.createDataFrame([("unformattedPrice", state.price_cap), ("area", state.area_cap)],
+                                 "column_name string, cap double")
+    publish_version(caps, tables, "clean_listings_caps")
     return spark.read.parquet(path)
 
 
@@ -64,7 +66,7 @@ def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
     """Report null shares, and write the listing table without the columns
     whose share exceeds 0.3."""
     report, kept = fe.drop_sparse_columns(_listing(spark, root), 0.3)
-    overwrite_table(kept, work_path(spark, root, "listing", "listing_dense"))
+    publish_version(kept, work_path(spark, root, "listing"), "listing_dense")
     return report
 
 

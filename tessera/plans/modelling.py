@@ -20,6 +20,7 @@ from tessera.operators import models as md
 from tessera.operators.spatial import knn_join, neighbour_summary
 from tessera.plans.listing import cleaned_listings
 from tessera.session import work_path
+from tessera.sources.publish import current_path, new_version_path, register_version
 from tessera.sources.tables import read_table
 
 DOC_FEATURES = ["n_chars", "words", "lines"]
@@ -82,7 +83,7 @@ def pruning_sweep(spark: SparkSession, root: str, max_depth: int = 8, min_leaf:
     rows = _quality_split(spark, root)
     train = rows.where(F.col("split") == "train")
     model = md.fit_tree_classifier(train, DOC_FEATURES, "quality", max_depth, min_leaf)
-    nodes = md.tree_nodes(model, work_path(spark, root, "models", "quality_tree"))
+    nodes = md.tree_nodes(model, new_version_path(work_path(spark, root, "models"), "quality_tree"))
     children = {n.left for n in nodes.values()} | {n.right for n in nodes.values()}
     root_id = next(i for i in nodes if i not in children)
     path = md.pruning_path(nodes, root_id)
@@ -106,7 +107,7 @@ def tree_rules(spark: SparkSession, root: str) -> DataFrame:
     prediction."""
     rows = _quality_split(spark, root)
     model = md.fit_tree_classifier(rows.where(F.col("split") == "train"), DOC_FEATURES, "quality", 4, 30)
-    nodes = md.tree_nodes(model, work_path(spark, root, "models", "quality_tree_rules"))
+    nodes = md.tree_nodes(model, new_version_path(work_path(spark, root, "models"), "quality_tree_rules"))
     children = {n.left for n in nodes.values()} | {n.right for n in nodes.values()}
     root_id = next(i for i in nodes if i not in children)
     return spark.createDataFrame(
@@ -239,10 +240,12 @@ def _fit_price(spark, root, name, with_neighbours, max_iter, depth):
     feats_df = feats_df.withColumn("label", F.log1p("unformattedPrice")).checkpoint()
     model = md.fit_boosted_regressor(feats_df.where(F.col("split") == "train"), feats, "label",
                                      max_iter=max_iter, max_depth=depth, step_size=0.05, subsampling_rate=0.8)
-    path = work_path(spark, root, "models", name)
-    model.write().overwrite().save(path + "/model")
-    medians.write.mode("overwrite").parquet(path + "/area_medians")
-    spark.createDataFrame([(json.dumps(state),)], "state string").write.mode("overwrite").json(path + "/state")
+    models = work_path(spark, root, "models")
+    path = new_version_path(models, name)
+    model.write().save(path + "/model")
+    medians.write.parquet(path + "/area_medians")
+    spark.createDataFrame([(json.dumps(state),)], "state string").write.json(path + "/state")
+    register_version(spark, models, name, path, 0)
     scored = model.transform(feats_df).withColumn("pred_price", F.expm1("prediction"))
     m = ev.regression_metrics_centered(scored, "unformattedPrice", "pred_price", ["split"])
     return m.select("split", "rows", "rmse", "mae", "mape", "r2")
@@ -266,12 +269,13 @@ class ModelNotFitted(FileNotFoundError):
 
 def predict_with_saved(spark: SparkSession, root: str, listings: DataFrame, name: str = "listing_price") -> DataFrame:
     """Rebuild features with the saved training state and predict prices."""
-    path = work_path(spark, root, "models", name)
+    models = work_path(spark, root, "models")
     try:
+        path = current_path(spark, models, name)
         model = PipelineModel.load(path + "/model")
         state = json.loads(spark.read.json(path + "/state").first()["state"])
     except Exception as err:
-        raise ModelNotFitted(f"no fitted price model under {path}") from err
+        raise ModelNotFitted(f"no fitted price model {name} under {models}") from err
     req = fe.require_columns(listings, fe.LISTING_REQUIRED, fe.LISTING_OPTIONAL + ["addressState"])
     rows = req.where(F.col("beds").isNotNull() & F.col("baths").isNotNull() & F.col("area").isNotNull()
                      & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

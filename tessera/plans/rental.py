@@ -37,13 +37,14 @@ def _stage(spark: SparkSession, root: str, names: list[str]) -> tuple[DataFrame,
     """Copy the named sources into the stage layer; returns the copy report and
     the staged tables."""
     stage = _stage_root(spark, root)
-    report = stage_tables({n: read_table(spark, root, n) for n in names}, stage)
-    return report, {n: spark.read.parquet(f"{stage}/{n}") for n in names}
+    report, paths = stage_tables({n: read_table(spark, root, n) for n in names}, stage)
+    return report, {n: spark.read.parquet(paths[n]) for n in names}
 
 
 def stage_source_copy(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the eleven rental sources into the stage layer, failing on any count
-    difference, and report source and staged counts per table."""
+    """Copy the eleven rental sources into the stage layer (each as a new
+    stage version that readers switch to), failing on any count difference,
+    and report source and staged counts per table."""
     report, _ = _stage(spark, root, SOURCES)
     return report
 

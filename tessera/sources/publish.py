@@ -1,9 +1,11 @@
 """Copying, staging and versioned publishing of tables.
 
-Publishing never overwrites what readers currently see.  Each build is written
-to a fresh version folder, counted from its own files, checked, and only then
-registered in an append-only catalog of published versions.  A run that stops
-part way leaves the catalog - and so every reader - on the previous versions.
+Nothing is overwritten or deleted.  Each build of a table is written to a
+fresh version folder, counted from its own files, checked, and only then
+registered in an append-only catalog of versions; readers take the latest
+registered version.  A run that stops part way leaves the catalog - and so
+every reader - on the previous versions.  Old versions stay until an operator
+retires them.
 """
 
 from __future__ import annotations
@@ -29,31 +31,32 @@ class CountMismatch(RuntimeError):
     """A written table does not hold the rows its source promised."""
 
 
-def copy_table(source: DataFrame, dest: str) -> tuple[int, int]:
-    """Replace ``dest`` with every row of ``source``; return the source count
-    and the count read back from the written files."""
-    spark = source.sparkSession
+def copy_table(source: DataFrame, root: str, table: str) -> tuple[int, int, str]:
+    """Copy every row of ``source`` as a new version of ``table`` under
+    ``root``; return the source count, the count read back from the written
+    files and the version path.  The version is registered even when the
+    counts differ, so the mismatch can be inspected; callers decide to fail."""
     source_rows = source.count()
-    source.write.mode("overwrite").parquet(dest)
-    written = spark.read.parquet(dest).count()
-    return source_rows, written
+    path, written = publish_version(source, root, table)
+    return source_rows, written, path
 
 
 def stage_tables(sources: Mapping[str, DataFrame], stage_root: str,
-                 strict: bool = True) -> DataFrame:
-    """Copy each source whole into ``<stage_root>/<name>`` and report the
-    source and staged counts.  Rows are not deduplicated, trimmed or cast.
-    In strict mode a differing count fails the run after all copies."""
+                 strict: bool = True) -> tuple[DataFrame, dict[str, str]]:
+    """Copy each source whole into a new stage version and report the source
+    and staged counts; also return the staged paths by name.  Rows are not
+    deduplicated, trimmed or cast.  In strict mode a differing count fails the
+    run after all copies."""
     spark = next(iter(sources.values())).sparkSession
-    rows = []
+    rows, paths = [], {}
     for name, df in sources.items():
-        src, staged = copy_table(df, f"{stage_root}/{name}")
+        src, staged, paths[name] = copy_table(df, stage_root, name)
         rows.append((name.lower(), src, staged, src == staged))
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     bad = [r[0] for r in rows if not r[3]]
     if strict and bad:
         raise CountMismatch(f"staged counts differ from source for: {', '.join(bad)}")
-    return report
+    return report, paths
 
 
 CATALOG_SCHEMA = StructType([
@@ -64,6 +67,17 @@ CATALOG_SCHEMA = StructType([
 ])
 
 
+def new_version_path(root: str, table: str) -> str:
+    """A folder name no earlier run has used: time stamp plus random suffix."""
+    return f"{root}/{table}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def register_version(spark: SparkSession, root: str, table: str, path: str, rows: int) -> None:
+    """Append a catalog entry making ``path`` the current version of ``table``."""
+    entry = spark.createDataFrame([(table, path, rows, time.time_ns() // 1000)], CATALOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_catalog")
+
+
 def publish_version(df: DataFrame, warehouse_root: str, table: str,
                     expected_rows: int | None = None) -> tuple[str, int]:
     """Write ``df`` as a new version of ``table``, verify it and register it.
@@ -72,20 +86,29 @@ def publish_version(df: DataFrame, warehouse_root: str, table: str,
     from the written count the version is not registered and CountMismatch is
     raised, so readers stay on the previous version."""
     spark = df.sparkSession
-    stamp = time.time_ns() // 1000
-    path = f"{warehouse_root}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    path = new_version_path(warehouse_root, table)
     df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     if expected_rows is not None and rows != expected_rows:
         raise CountMismatch(f"{table}: wrote {rows} rows, expected {expected_rows}")
-    entry = spark.createDataFrame([(table, path, rows, stamp)], CATALOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{warehouse_root}/_catalog")
+    register_version(spark, warehouse_root, table, path, rows)
     return path, rows
 
 
+def current_path(spark: SparkSession, root: str, table: str) -> str:
+    row = (current_versions(spark, root)
+           .where(F.col("table_name") == table).select("path").first())
+    if row is None:
+        raise FileNotFoundError(f"no published version of {table} under {root}")
+    return row["path"]
+
+
 def current_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Latest registered version of every published table."""
-    cat = spark.read.schema(CATALOG_SCHEMA).parquet(f"{warehouse_root}/_catalog")
+    try:
+        cat = spark.read.schema(CATALOG_SCHEMA).parquet(f"{warehouse_root}/_catalog")
+    except Exception:  # no catalog yet: nothing has been published
+        cat = spark.createDataFrame([], CATALOG_SCHEMA)
     return (cat.groupBy("table_name")
                .agg(F.max(F.struct("published_at", "path", "rows")).alias("v"))
                .select("table_name", "v.path", "v.rows", "v.published_at"))
@@ -93,11 +116,7 @@ def current_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 def read_published(spark: SparkSession, warehouse_root: str, table: str) -> DataFrame:
     """The current version of a published table."""
-    row = (current_versions(spark, warehouse_root)
-           .where(F.col("table_name") == table).select("path").first())
-    if row is None:
-        raise FileNotFoundError(f"no published version of {table} under {warehouse_root}")
-    return spark.read.parquet(row["path"])
+    return spark.read.parquet(current_path(spark, warehouse_root, table))
 
 
 RECONCILE_SCHEMA = StructType([

@@ -1,5 +1,6 @@
 """Table access: parquet tables by name, CSV, typed table definitions and
-idempotent writes.
+appends.  Replacing a table is done by publishing a new version (see
+:mod:`tessera.sources.publish`), never by deleting files.
 
 Every reader returns a lazy DataFrame so Catalyst can push filters and column
 selections into the parquet scan.
@@ -37,17 +38,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Truncate-and-reload as a parquet overwrite; returns the rows written,
-    counted from the written files rather than from a second run of ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Export with a header row into a folder that must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def append_rows(df: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -1,10 +1,11 @@
 """Rental fact and daily store counts maintained from the rental extract read
 as a stream.
 
-Each micro-batch is handled by ``foreachBatch`` and written to a folder named
-after its batch id, replacing whatever an earlier attempt of the same batch
-left there; together with the query checkpoint this makes a restarted run
-neither lose nor double rows.  Readers merge the batch folders on read:
+Each micro-batch is handled by ``foreachBatch`` and written to a new attempt
+folder below a folder named after its batch id.  The query checkpoint replays
+a batch that was not committed, with the same input; readers use one attempt
+per batch (the newest), so a restarted run neither loses nor doubles rows and
+nothing is ever deleted.  Readers merge the batch folders on read:
 
 * fact: per rental_id the row with the greatest rental_last_update, so a row
   arriving after a later version of its rental never overwrites it;
@@ -19,10 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+import time
+import uuid
+
 from tessera.operators import warehouse as wh
 from tessera.operators.relational import latest_per_key
 
 
+def _attempt(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id}/attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def _newest_attempts(log: DataFrame) -> DataFrame:
+    """Rows of the newest attempt of each batch."""
+    newest = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return log.join(newest, ["batch", "attempt"], "left_semi")
+
+
 def rental_stream(spark: SparkSession, source_root: str, table: str = "rental",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The rental table of ``source_root`` as a file stream.  The glob matches
@@ -46,12 +60,12 @@ def maintain_rental_fact(stream: DataFrame, inventory: DataFrame, dims: dict[str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = wh.rental_fact(batch, inventory, dims["customer_dim"], dims["staff_dim"],
                               dims["store_dim"], dims["film_dim"], deduplicate=True)
-        rows.write.mode("overwrite").parquet(f"{state_root}/fact_log/batch={batch_id}")
+        rows.write.parquet(_attempt(f"{state_root}/fact_log", batch_id))
     return _run(stream, upsert, f"{state_root}/fact_checkpoint", available_now)
 
 
 def read_rental_fact(spark: SparkSession, state_root: str) -> DataFrame:
-    log = spark.read.parquet(f"{state_root}/fact_log").drop("batch")
+    log = _newest_attempts(spark.read.parquet(f"{state_root}/fact_log")).drop("batch", "attempt")
     return latest_per_key(log, ["rental_id"], "rental_last_update")
 
 
@@ -65,8 +79,8 @@ def maintain_daily_counts(stream: DataFrame, inventory: DataFrame, state_root: s
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest_batch = wh.latest_rentals(batch)
-        latest_batch.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
-        log = spark.read.parquet(state_path)
+        latest_batch.write.parquet(_attempt(state_path, batch_id))
+        log = _newest_attempts(spark.read.parquet(state_path)).drop("attempt")
         ids = latest_batch.select("rental_id").distinct()
         touched = (log.join(ids, "rental_id", "left_semi")
                    .select(F.to_date("rental_date").alias("rental_day")).distinct())
@@ -80,12 +94,12 @@ def maintain_daily_counts(stream: DataFrame, inventory: DataFrame, state_root: s
                                  F.lit(None).cast("long").alias("rentals"), F.lit(None).cast("long").alias("returns"),
                                  F.lit(True).alias("marker"))
         (counts.withColumn("marker", F.lit(False)).unionByName(markers)
-               .write.mode("overwrite").parquet(f"{daily_path}/batch={batch_id}"))
+               .write.parquet(_attempt(daily_path, batch_id)))
     return _run(stream, update, f"{state_root}/daily_checkpoint", available_now)
 
 
 def read_daily_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    log = spark.read.parquet(f"{state_root}/daily_log")
+    log = _newest_attempts(spark.read.parquet(f"{state_root}/daily_log")).drop("attempt")
     newest = log.where("marker").groupBy("rental_day").agg(F.max("batch").alias("batch"))
     return (log.where(~F.col("marker")).join(newest, ["rental_day", "batch"])
                .select("store_id", "rental_day", "rentals", "returns"))
