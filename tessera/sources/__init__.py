@@ -6,7 +6,7 @@ from tessera.sources.tables import (
 )
 from tessera.sources.publish import (
     copy_table, stage_tables, publish_version, read_published, reconcile_counts,
-    new_version_path, register_version, current_path,
+    new_version_path, register_version, register_versions, write_version, current_path,
 )
 from tessera.sources.collections import (
     append_to_collection, read_collection,

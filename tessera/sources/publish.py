@@ -31,13 +31,14 @@ class CountMismatch(RuntimeError):
     """A written table does not hold the rows its source promised."""
 
 
-def copy_table(source: DataFrame, root: str, table: str) -> tuple[int, int, str]:
+def copy_table(source: DataFrame, root: str, table: str, register: bool = True) -> tuple[int, int, str]:
     """Copy every row of ``source`` as a new version of ``table`` under
     ``root``; return the source count, the count read back from the written
-    files and the version path.  The version is registered even when the
-    counts differ, so the mismatch can be inspected; callers decide to fail."""
+    files and the version path."""
     source_rows = source.count()
-    path, written = publish_version(source, root, table)
+    path, written = write_version(source, root, table)
+    if register:
+        register_version(source.sparkSession, root, table, path, written)
     return source_rows, written, path
 
 
@@ -50,12 +51,14 @@ def stage_tables(sources: Mapping[str, DataFrame], stage_root: str,
     spark = next(iter(sources.values())).sparkSession
     rows, paths = [], {}
     for name, df in sources.items():
-        src, staged, paths[name] = copy_table(df, stage_root, name)
+        src, staged, paths[name] = copy_table(df, stage_root, name, register=False)
         rows.append((name.lower(), src, staged, src == staged))
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     bad = [r[0] for r in rows if not r[3]]
     if strict and bad:
         raise CountMismatch(f"staged counts differ from source for: {', '.join(bad)}")
+    # The stage set becomes current as a whole once every copy checked out.
+    register_versions(spark, stage_root, [(n, paths[n], r[2]) for n, r in zip(sources, rows)])
     return report, paths
 
 
@@ -74,8 +77,23 @@ def new_version_path(root: str, table: str) -> str:
 
 def register_version(spark: SparkSession, root: str, table: str, path: str, rows: int) -> None:
     """Append a catalog entry making ``path`` the current version of ``table``."""
-    entry = spark.createDataFrame([(table, path, rows, time.time_ns() // 1000)], CATALOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/_catalog")
+    register_versions(spark, root, [(table, path, rows)])
+
+
+def register_versions(spark: SparkSession, root: str, entries: list[tuple[str, str, int]]) -> None:
+    """Register several versions with one catalog append, so readers switch to
+    all of them together."""
+    stamp = time.time_ns() // 1000
+    rows = [(t, p, n, stamp) for t, p, n in entries]
+    spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_catalog")
+
+
+def write_version(df: DataFrame, root: str, table: str) -> tuple[str, int]:
+    """Write ``df`` to a new version folder of ``table`` and count it from the
+    written files, without registering it."""
+    path = new_version_path(root, table)
+    df.write.mode("errorifexists").parquet(path)
+    return path, df.sparkSession.read.parquet(path).count()
 
 
 def publish_version(df: DataFrame, warehouse_root: str, table: str,
@@ -86,9 +104,7 @@ def publish_version(df: DataFrame, warehouse_root: str, table: str,
     from the written count the version is not registered and CountMismatch is
     raised, so readers stay on the previous version."""
     spark = df.sparkSession
-    path = new_version_path(warehouse_root, table)
-    df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
+    path, rows = write_version(df, warehouse_root, table)
     if expected_rows is not None and rows != expected_rows:
         raise CountMismatch(f"{table}: wrote {rows} rows, expected {expected_rows}")
     register_version(spark, warehouse_root, table, path, rows)
