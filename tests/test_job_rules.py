@@ -122,7 +122,8 @@ def test_price_models_and_saved_predictions(spark, root):
     assert preds.where(F.col("predicted_price") <= 0).count() == 0
     data, _, state = modelling._price_inputs(spark, root)
     feats, _ = modelling._model_features(data, state["levels"])
-    model = md.PipelineModel.load(modelling.work_path(spark, root, "models", "listing_price") + "/model")
+    model = md.PipelineModel.load(modelling.current_path(spark, modelling.work_path(spark, root, "models"),
+                                                         "listing_price") + "/model")
     own = {r.row_id: float(np.expm1(r.prediction)) for r in model.transform(feats).collect()}
     mine = {r.row_id: r.predicted_price for r in preds.collect()}
     shared = [k for k in own if k in mine]
