@@ -318,3 +318,29 @@ def clean_listings(df: DataFrame, price_q: float = 0.99, area_q: float = 0.99) -
     base = clean_listings_steps(df).checkpoint()
     state = ListingCleaning(cap_value(base, "unformattedPrice", price_q), cap_value(base, "area", area_q))
     return state.apply_caps(base), state
+
+
+def recode(df: DataFrame, col: str, mapping: dict) -> DataFrame:
+    """Merge levels: values found in ``mapping`` are replaced, others stay."""
+    return df.replace({k: v for k, v in mapping.items()}, subset=[col])
+
+
+def cast_columns(df: DataFrame, types: dict[str, str], strict: bool = False) -> DataFrame:
+    """Convert columns between types; without ``strict`` a value that does not
+    convert becomes null instead of failing the job."""
+    conv = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.col(c).try_cast(t))
+    return df.withColumns({c: conv(c, t) for c, t in types.items()})
+
+
+def sample_rows(df: DataFrame, id_col: str, n: int = 4, seed: int = 42) -> DataFrame:
+    """Up to ``n`` rows chosen without replacement in seeded hash order; the
+    choice does not depend on partitioning."""
+    lead, h, idc = hash_order(id_col, seed)
+    return df.orderBy(lead, h, idc).limit(n)
+
+
+def household_features(df: DataFrame, parents: str = "parch", siblings: str = "sibsp") -> DataFrame:
+    """family_size = parents/children + siblings/spouses aboard; alone = 1 when
+    that is zero, else 0."""
+    size = F.col(parents) + F.col(siblings)
+    return df.withColumns({"family_size": size, "alone": F.when(size > 0, 0).otherwise(1)})

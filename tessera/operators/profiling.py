@@ -447,3 +447,13 @@ def little_mcar(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     pval = chi2_sf(d2, dof) if dof > 0 else None
     return spark.createDataFrame([(float(d2), int(dof), pval)], "d2 double, dof int, p_value double")
+
+
+def explore_column(df: DataFrame, col: str) -> DataFrame:
+    """Category shares for text and boolean columns; count, mean, deviation,
+    quartiles and extremes for numeric ones."""
+    from tessera.operators.relational import value_counts
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, NumericType) and not isinstance(dtype, BooleanType):
+        return describe(df, [col])
+    return value_counts(df, col)

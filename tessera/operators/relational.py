@@ -153,3 +153,19 @@ def join_group_stat(df: DataFrame, keys: Sequence[str], agg: Column, name: str)
     shuffle of the grouped side, partial aggregation before it)."""
     stats = df.groupBy(*keys).agg(agg.alias(name))
     return df.join(stats, list(keys), "left")
+
+
+def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignments: dict[str, str],
+                pick: str) -> DataFrame:
+    """UPDATE ... FROM: set target columns from a matching source row.  The
+    source is first reduced to one row per key (the row with the smallest
+    ``pick``), so the result keeps every target row exactly once; unmatched
+    rows keep their values."""
+    srcs = list(assignments.values())
+    one = (source.groupBy(*on)
+                 .agg(F.min(F.struct(F.col(pick).alias("_pick"),
+                                     *[F.col(s).alias(f"_v{i}") for i, s in enumerate(srcs)])).alias("_u")))
+    j = target.join(one, list(on), "left")
+    out = j.withColumns({t: F.coalesce(F.col(f"_u._v{i}"), F.col(t)) if t in target.columns
+                         else F.col(f"_u._v{i}") for i, t in enumerate(assignments)})
+    return out.select(*target.columns, *[t for t in assignments if t not in target.columns])

@@ -467,3 +467,12 @@ def check_constraints(df: DataFrame, table: str, keys: Sequence[str] = (),
                          F.lit(k).alias("column_name"), "violations"))
         out = out.unionByName(dup)
     return out
+
+
+def actor_dim(actor: DataFrame) -> DataFrame:
+    """Actor dimension: names and a surrogate key in actor_id order."""
+    rows = actor.select(F.col("actor_id").cast("long").alias("actor_id"),
+                        F.col("first_name").alias("actor_first_name"),
+                        F.col("last_name").alias("actor_last_name"),
+                        F.col("last_update").alias("actor_last_update"))
+    return number_rows(rows, ["actor_id"], "actor_key").select("actor_key", *rows.columns)

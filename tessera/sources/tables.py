@@ -89,3 +89,18 @@ def sql_transform(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFra
     """Run a SQL transform (CTEs included) against the given DataFrames, each
     referenced in the text as ``{name}``."""
     return spark.sql(sql, **tables)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_col: str | None = None,
+              lower: int | None = None, upper: int | None = None, num_partitions: int = 1,
+              fetch_size: int = 5000, properties: dict | None = None) -> DataFrame:
+    """A database table read in parallel ranges of ``partition_col`` (one
+    query per partition), fetching ``fetch_size`` rows per round trip."""
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("fetchsize", fetch_size))
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_col is not None:
+        reader = (reader.option("partitionColumn", partition_col).option("lowerBound", lower)
+                  .option("upperBound", upper).option("numPartitions", num_partitions))
+    return reader.load()
