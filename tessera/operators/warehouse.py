@@ -50,7 +50,7 @@ def sales_fact(orders: DataFrame, lineitem: DataFrame, split_date: str = "2000-0
     )
     if not with_id:
         return fact.drop("l_linenumber")
-    # The contract's order, then further columns so that only identical rows tie.
+    # The required order, then further columns so that only identical rows tie.
     numbered = number_rows(fact, ["order_id", "l_linenumber", "prod_id", "supp_id", "amount_sold",
                                   "quantity_sold", "ship_date", "cust_id"], "salestrans_id")
     return numbered.select("salestrans_id", "order_id", "prod_id", "cust_id", "supp_id", "date_id",

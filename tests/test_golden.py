@@ -25,6 +25,7 @@ def test_join_address(spark):
 
 
 def test_extract_title(spark):
+    # A made-up passenger name for the test.
     df = spark.createDataFrame([("Doe, Mrs. Jane",), ("Doe",)], "name string")
     assert [r[0] for r in df.select(fx.extract_title("name")).collect()] == ["Mrs", None]
 
