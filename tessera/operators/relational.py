@@ -32,15 +32,17 @@ def _sortable_double(df: DataFrame, name: str) -> Column | None:
 
 
 def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
-                  rel_error: float = 0.001) -> DataFrame:
+                  rel_error: float = 0.001, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``_bucket``: a range bucket of ``key`` such that the buckets are in
     key order and rows with equal keys share a bucket.  Boundaries are
-    approximate quantiles, so buckets are of similar size."""
+    approximate quantiles (of ``bounds_from[key]`` when given, a cheaper table
+    with a similar key distribution), so buckets are of similar size."""
     spark = df.sparkSession
     n = buckets or shuffle_partitions(spark)
     as_double = _sortable_double(df, key)
     if as_double is not None:
-        probe = df.select(as_double.alias("_k"))
+        source = bounds_from if bounds_from is not None else df
+        probe = source.select(_sortable_double(source, key).alias("_k"))
         probs = [i / n for i in range(1, n)]
         bounds = sorted(set(probe.approxQuantile("_k", probs, rel_error))) if probs else []
         splits = [-float("inf"), *bounds, float("inf")]
@@ -66,7 +68,8 @@ def range_buckets(df: DataFrame, key: str, buckets: int | None = None,
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
-                start: int = 1, buckets: int | None = None) -> DataFrame:
+                start: int = 1, buckets: int | None = None,
+                bounds_from: DataFrame | None = None) -> DataFrame:
     """Gap-free numbers ``start .. start+n-1`` in the given total order.
 
     The first ``order_by`` entry must be a column name; it drives the range
@@ -76,7 +79,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str,
     lead = order_by[0]
     if not isinstance(lead, str):
         raise TypeError("the leading sort key must be a column name")
-    bucketed = range_buckets(df, lead, buckets)
+    bucketed = range_buckets(df, lead, buckets, bounds_from=bounds_from)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # One row per bucket: the window below runs over at most `buckets` rows.
     offsets = counts.select(

@@ -50,9 +50,14 @@ def sales_fact(orders: DataFrame, lineitem: DataFrame, split_date: str = "2000-0
     )
     if not with_id:
         return fact.drop("l_linenumber")
+    # The join is materialised once in the checkpoint folder; bucket counts and
+    # numbering then read it instead of repeating the join.  Bucket bounds come
+    # from the order keys alone.
+    fact = fact.checkpoint()
+    keys = periods.select(F.col("o_orderkey").alias("order_id"))
     # The required order, then further columns so that only identical rows tie.
     numbered = number_rows(fact, ["order_id", "l_linenumber", "prod_id", "supp_id", "amount_sold",
-                                  "quantity_sold", "ship_date", "cust_id"], "salestrans_id")
+                                  "quantity_sold", "ship_date", "cust_id"], "salestrans_id", bounds_from=keys)
     return numbered.select("salestrans_id", "order_id", "prod_id", "cust_id", "supp_id", "date_id",
                            "sale_date", "ship_date", "quantity_sold", "amount_sold")
 
