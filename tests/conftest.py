@@ -12,10 +12,14 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tessera-tests-")
+    scratch = tempfile.mkdtemp(prefix="run-")
     session = build_session(
-        master="local[4]", shuffle_partitions=8, checkpoint_dir=scratch,
+        master="local[4]", shuffle_partitions=8,
         **{"spark.driver.memory": "6g", "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+    # Use the configured checkpoint folder; name a scratch one only when none is set.
+    sc = session.sparkContext
+    if sc.getCheckpointDir() is None and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
