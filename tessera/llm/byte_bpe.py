@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.rolling import byte_slices
 from tessera.llm.shipping import share_code
+from tessera.llm.tables import row_and
 
 CACHED_PIECES = 1 << 20
 
@@ -232,8 +233,7 @@ def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str =
 
     kept = [c for c in docs.columns if c not in (ids_col, ends_col)]
     rows = docs.select(F.struct(*(F.col(c) for c in kept)).alias("row"), F.col(text_col).cast("string").alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {row_type}, `{ids_col}` binary, `{ends_col}` binary").select("row.*", ids_col, ends_col)
+    return rows.mapInArrow(run, row_and(rows, f"`{ids_col}` binary, `{ends_col}` binary")).select("row.*", ids_col, ends_col)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", ends_col: str = "token_ends",
@@ -259,5 +259,4 @@ def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", ends_co
 
     rows = encoded.select(F.struct(*(F.col(c) for c in encoded.columns if c != out_col)).alias("row"),
                           F.col(ids_col).alias("ids"), F.col(ends_col).alias("ends"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {row_type}, `{out_col}` binary").select("row.*", out_col)
+    return rows.mapInArrow(run, row_and(rows, f"`{out_col}` binary")).select("row.*", out_col)

@@ -12,8 +12,9 @@ Repeats are found with a run-compressed Burrows-Wheeler transform:
 3. *Matching statistics.*  Neighbours with equal symbols before them stay
    neighbours one column further left and match by one byte more.  A match need
    therefore be measured only at the ends of runs of equal symbols.
-4. *Groups too large for one task* take an exact way without an index: their
-   strings are counted by hash in a distributed aggregation.
+4. *Groups too large for one task* take an exact way without an index.  Neighbouring
+   strings are judged together, by hashes of the text that all of them hold and of the
+   text that they cover; only where these leave it open, fewer are taken together.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.rolling import SliceHash, byte_slices, joined_bytes
 from tessera.llm.shipping import share_code
-from tessera.session import ensure_checkpoint_dir
+from tessera.llm.tables import row_and, written
 
 GRAM = 64
-MAX_GROUP = 256
+MAX_GROUP = 1024
+#: Strings judged together in larger groups, from the first look to the last.
+TOGETHER = (48, 7, 1)
 PIECE = 8 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -175,23 +178,56 @@ def _index(length: int):
 _MARK_TYPE = "anchor long, content long, low int, high int"
 
 
-def _strings(length: int):
+def _cells(length: int, width: int):
+    """Cut spans into runs of at most `width` strings whose places relative to the anchor are fixed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in byte_slices(whole, "span"):
                 data, offsets = joined_bytes(batch.column("span"))
-                count = np.diff(offsets) - length + 1
-                row = np.repeat(np.arange(len(count)), count)
-                place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                begin = offsets[row] + place
-                take = pa.array(row)
+                lead = batch.column("lead").to_numpy().astype(np.int64)
+                # Strings begin from 0 to `last`; the anchor then lies from `lead` down to `lead - last` bytes further on.
+                last = np.diff(offsets) - length
+                cell = (lead - last) // width
+                count = lead // width - cell + 1
+                row = np.repeat(np.arange(len(lead)), count)
+                cell = cell[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                first = np.maximum(0, lead[row] - (cell + 1) * width + 1)
+                end = np.minimum(last[row], lead[row] - cell * width) + length
+                shared = offsets[row] + lead[row] - cell * width
+                begin, hashes, take, raw = offsets[row] + first, SliceHash(data), pa.array(row), data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("anchor").take(take), batch.column("content").take(take), batch.column("copies").take(take),
-                     pa.array(place.astype(np.int32)), pa.array(SliceHash(data).of(begin, begin + length).view(np.int64))],
-                    names=["anchor", "content", "copies", "place", "string"])
+                     pa.array((batch.column("at").to_numpy()[row] + first).astype(np.int32)), pa.array((lead[row] - first).astype(np.int32)),
+                     pa.array(hashes.of(shared, shared + length - width + 1).view(np.int64)),
+                     pa.array(hashes.of(begin, offsets[row] + end).view(np.int64)),
+                     pa.array([raw[a:b] for a, b in zip(begin.tolist(), (offsets[row] + end).tolist())], pa.binary())],
+                    names=["anchor", "content", "copies", "at", "lead", "shared", "covered", "span"])
     return run
 
 
+_CELL_TYPE = "anchor long, content long, copies int, at int, lead int, shared long, covered long, span binary"
+
+
+def _without_index(spans: DataFrame, length: int) -> DataFrame:
+    """Marks of spans whose groups are too large to be indexed.
+
+    Strings taken together are all repeated if the text they cover occurs again, and none
+    is if the text that they share does not.
+    """
+    marks, left = None, spans.withColumn("at", F.lit(0))
+    for width in TOGETHER:
+        cells = written(left.select("anchor", "content", "copies", "at", "lead", "span").mapInArrow(_cells(length, width), _CELL_TYPE))
+        covered = cells.groupBy("shared", "covered").agg(F.sum("copies").alias("same"), F.min(F.struct("anchor", "content", "at")).alias("one"))
+        shared = covered.groupBy("shared").agg(F.sum("same").alias("all"), F.count("*").alias("texts")).where("all > 1")
+        judged = cells.join(written(covered.join(shared, "shared").drop("all")), ["shared", "covered"])
+        sure = judged.where("same > 1").select("anchor", "content", F.col("at").alias("low"), (F.col("at") + F.length("span")).alias("high"))
+        marks = sure if marks is None else marks.unionByName(sure)
+        # Of equal texts, one goes on for others to be compared with.
+        left = (judged.where((F.col("texts") > 1) & (F.struct("anchor", "content", "at") == F.col("one")))
+                .withColumn("copies", F.least("same", F.lit(2)).cast("int")))
+    return marks.groupBy("anchor", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+
 def _remove(whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,9 +249,9 @@ def _remove(whole_characters: bool):
                 kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"from": a, "to": b} for a, b in runs if a < b])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(kept, pa.binary()),
+                [batch.column("row"), batch.column("text"), pa.array(kept, pa.binary()),
                  pa.array(removed, pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))],
-                names=["row", "kept", "removed"])
+                names=["row", "text", "kept", "removed"])
     return run
 
 
@@ -234,35 +270,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null and short texts keep everything (null becomes empty).  Equal rows are
     copies of each other like any other equal texts; the id may repeat or be null.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     share_code(docs.sparkSession)
-    others = [c for c in docs.columns if c not in ("kept", "removed")]
-    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), F.struct(*(F.col(c) for c in others)).alias("row"),
-                       F.col(text_col).cast("string").alias("text"))
-    found = rows.select("doc", "text").mapInArrow(_spans(length), _SPAN_TYPE).checkpoint()
+    columns = [c for c in docs.columns if c not in ("kept", "removed")]
+    others = F.struct(F.lit(0).alias("-"), *(F.col(c) for c in columns if c != text_col))
+    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), others.alias("row"), F.col(text_col).cast("string").alias("text"))
+    found = written(rows.select("doc", "text").mapInArrow(_spans(length), _SPAN_TYPE))
 
     distinct = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "begin", "size", "lead")).alias("one"))
     groups = distinct.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("spans")).where("all > 1")
-    wanted = (distinct.join(groups, "anchor")
+    repeated = distinct.join(groups, "anchor")
+    # An anchor's only span, found several times, needs no comparison.
+    alone = repeated.where("spans = 1").select("anchor", "content", F.lit(0).alias("low"), F.col("one.size").alias("high"))
+    wanted = (repeated.where("spans > 1")
               .select(F.col("one.doc").alias("doc"), F.struct(
                   "anchor", "content", "one.begin", "one.size", "one.lead", F.least("copies", F.lit(2)).cast("int").alias("copies"),
                   (F.col("spans") > max_group).alias("large")).alias("span"))
               .groupBy("doc").agg(F.collect_list("span").alias("wanted")))
-    spans = (rows.join(wanted, "doc").select("text", "wanted")
-             .mapInArrow(_cut_spans, "anchor long, content long, lead int, copies int, large boolean, span binary").checkpoint())
+    spans = written(rows.join(wanted, "doc").select("text", "wanted")
+                    .mapInArrow(_cut_spans, "anchor long, content long, lead int, copies int, large boolean, span binary"))
 
     indexed = (spans.where("not large").repartition("anchor").sortWithinPartitions("anchor")
                .select("anchor", "content", "lead", "copies", "span").mapInArrow(_index(length), _MARK_TYPE))
-    strings = spans.where("large").mapInArrow(_strings(length), "anchor long, content long, copies int, place int, string long")
-    again = strings.groupBy("string").agg(F.sum("copies").alias("all")).where("all > 1").select("string")
-    counted = (strings.join(again, "string").groupBy("anchor", "content")
-               .agg(F.min("place").alias("low"), (F.max("place") + length).alias("high")))
+    counted = _without_index(spans.where("large"), length)
 
-    marks = (found.join(indexed.unionByName(counted), ["anchor", "content"])
+    marks = (found.join(indexed.unionByName(counted).unionByName(alone), ["anchor", "content"])
              .select("doc", F.struct((F.col("begin") + F.col("low")).alias("from"), (F.col("begin") + F.col("high")).alias("to")).alias("mark"))
              .groupBy("doc").agg(F.collect_set("mark").alias("marks")))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return (rows.join(marks, "doc", "left").select("row", "text", "marks")
-            .mapInArrow(_remove(whole_characters), f"row {row_type}, kept binary, removed array<struct<`from`:long,`to`:long>>")
-            .select("row.*", "kept", "removed"))
+    done = (rows.join(marks, "doc", "left").select("row", "text", "marks")
+            .mapInArrow(_remove(whole_characters), row_and(rows, "text string, kept binary, removed array<struct<`from`:long,`to`:long>>")))
+    return done.select(*(F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in columns), "kept", "removed")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.rolling import byte_slices
 from tessera.llm.shipping import share_code
+from tessera.llm.tables import row_and
 
 BATCH_CHARS = 1 << 19
 CACHED_PIECES = 1 << 20
@@ -108,5 +109,4 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text", o
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(counts, pa.int64())], names=["row", out_col])
 
     rows = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != out_col)).alias("row"), F.col(text_col).cast("string").alias("text"))
-    row_type = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {row_type}, `{out_col}` long").select("row.*", out_col)
+    return rows.mapInArrow(run, row_and(rows, f"`{out_col}` long")).select("row.*", out_col)
