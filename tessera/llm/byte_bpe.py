@@ -26,7 +26,7 @@ from tessera.llm.rolling import byte_slices
 from tessera.llm.shipping import share_code
 from tessera.llm.tables import row_and
 
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 150_000
 
 # States: what the characters so far have begun.
 FRESH, LETTERS, DIGITS, SIGNS, SPACE, BLANKS, ONE_MORE, TWO_MORE = range(8)
@@ -95,10 +95,8 @@ def _scan(functions: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
     """Class of every code point: letter, digit, white space or other sign."""
-    out = np.full(sys.maxunicode + 1, SIGN, np.uint8)
-    groups = [unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1)]
-    out[np.array(groups) == "L"] = LETTER
-    out[np.array(groups) == "N"] = DIGIT
+    kinds = {"L": LETTER, "N": DIGIT}
+    out = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], SIGN) for c in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
     out[[c for c in range(0x3001) if chr(c).isspace() and not 0x1C <= c <= 0x1F]] = WHITE
     return out
 
@@ -125,6 +123,7 @@ class Vocabulary(dict):
 
     def __init__(self, ranks: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         size = max(self.ranks.values()) + 1
         self.sizes = np.zeros(size, np.int64)
@@ -136,8 +135,13 @@ class Vocabulary(dict):
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
+            # Pieces that come again within another such number move on; the others go.
+            self.older = dict(self)
             self.clear()
-        self[piece] = ids = np.array(self.merge(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.merge(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
+        self[piece] = ids
         return ids
 
     def merge(self, data: bytes) -> list[int]:
@@ -253,9 +257,10 @@ def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", ends_co
             shift = vocabulary.begins[token] - (end - size)
             return vocabulary.bytes[np.arange(end[-1] if len(end) else 0) + np.repeat(shift, size)].tobytes()
 
-        for batch in batches:
-            out = [text(*x) for x in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.binary())], names=["row", out_col])
+        for whole in batches:
+            for batch in byte_slices(whole, "ids"):
+                out = [text(*x) for x in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.binary())], names=["row", out_col])
 
     rows = encoded.select(F.struct(*(F.col(c) for c in encoded.columns if c != out_col)).alias("row"),
                           F.col(ids_col).alias("ids"), F.col(ends_col).alias("ends"))

@@ -100,7 +100,7 @@ class QualityModel:
         lessons = {view: own for view in VIEWS}
         for turn in range(self.settings.rounds + 1):
             self.models = {view: LogisticRegression(featuresCol=view, rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_y",
-                                                    regParam=0.002, maxIter=40).fit(lessons[view]) for view in VIEWS}
+                                                    regParam=0.002, maxIter=25).fit(lessons[view]) for view in VIEWS}
             if turn == self.settings.rounds:
                 break
             for view, other in (VIEWS, VIEWS[::-1]):
@@ -118,7 +118,7 @@ class QualityModel:
         return VectorAssembler(inputCols=[f"{view}_score" for view in views], outputCol="scores").transform(rows)
 
     def _calibrated(self, held_out: DataFrame, views: tuple[str, ...]) -> LogisticRegressionModel:
-        return LogisticRegression(featuresCol="scores", regParam=0.001, maxIter=40).fit(self._judged(held_out, views).select("label", "scores"))
+        return LogisticRegression(featuresCol="scores", regParam=0.001, maxIter=25).fit(self._judged(held_out, views).select("label", "scores"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add (or replace) ``score``, the chance that a document is good, ``keep``, and both views' own scores.

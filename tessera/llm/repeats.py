@@ -34,7 +34,7 @@ GRAM = 64
 MAX_GROUP = 1024
 #: Strings judged together in larger groups, from the first look to the last.
 TOGETHER = (48, 7, 1)
-PIECE = 8 << 20
+PIECE = 2 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -146,7 +146,7 @@ def repeated_parts(data: np.ndarray, offsets: np.ndarray, lead: np.ndarray, grou
 def _index(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "span")):
             # Rows come sorted by anchor: the last anchor's may go on in the next batch.
             anchors = batch.column("anchor").to_numpy()
             if not len(anchors):
