@@ -221,7 +221,7 @@ def split_train_test(df: DataFrame, id_col: str, test_size: float = 0.2, seed: i
     lead, h, _ = hash_order(id_col, seed)
     keyed = df.withColumns({"_h1": lead, "_h": h})
     ranked = number_rows(keyed, ["_h1", "_h", id_col], "_pos")
-    return ranked.withColumn("split", F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop("_h1", "_h", "_pos")
+    return ranked.withColumn("split", F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop("_class", "_h1", "_h", "_pos")
 
 
 def stratified_sizes(counts: dict, test_size: float) -> dict:
@@ -240,12 +240,13 @@ def stratified_sizes(counts: dict, test_size: float) -> dict:
 def split_stratified(df: DataFrame, id_col: str, label: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded split that keeps class shares.  Rank within a class comes from
     the bucketed exact rank of :func:`exact_quantiles`' approach: classes are
-    few, and a large class is still spread over many tasks."""
+    few, and a large class is still spread over many tasks.  Rows without a
+    label all train."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     sizes = stratified_sizes(counts, test_size)
     lead, h, _ = hash_order(id_col, seed)
-    keyed = df.withColumns({"_h1": lead, "_h": h})
-    ranked = rank_within(keyed, [label], ["_h1", "_h", id_col], "_pos")
+    keyed = df.withColumns({"_h1": lead, "_h": h, "_class": F.coalesce(F.col(label).cast("string"), F.lit(""))})
+    ranked = rank_within(keyed, ["_class"], ["_h1", "_h", id_col], "_pos")
     size_map = F.create_map(*[x for c, s in sizes.items() if c is not None for x in (F.lit(c), F.lit(s))])
     limit = F.coalesce(F.element_at(size_map, F.col(label)), F.lit(0)) if sizes else F.lit(0)
     return ranked.withColumn("split", F.when(F.col("_pos") < limit, "test").otherwise("train")).drop("_h1", "_h", "_pos")

@@ -169,6 +169,6 @@ def update_from(target: DataFrame, source: DataFrame, on: Sequence[str], assignm
                  .agg(F.min(F.struct(F.col(pick).alias("_pick"),
                                      *[F.col(s).alias(f"_v{i}") for i, s in enumerate(srcs)])).alias("_u")))
     j = target.join(one, list(on), "left")
-    out = j.withColumns({t: F.coalesce(F.col(f"_u._v{i}"), F.col(t)) if t in target.columns
+    out = j.withColumns({t: F.when(F.col("_u").isNotNull(), F.col(f"_u._v{i}")).otherwise(F.col(t)) if t in target.columns
                          else F.col(f"_u._v{i}") for i, t in enumerate(assignments)})
     return out.select(*target.columns, *[t for t in assignments if t not in target.columns])

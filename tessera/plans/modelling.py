@@ -170,7 +170,7 @@ def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, stability double, score double")
 
 
-def forest_random_search(spark: SparkSession, root: str, n_iter: int = 8, folds: int = 5) -> DataFrame:
+def forest_random_search(spark: SparkSession, root: str, n_iter: int = 30, folds: int = 5) -> DataFrame:
     """Random search of forest settings for the toxicity share, ranked by
     five-fold cross-validated MSE."""
     rows = _labelled(document_rows(spark, root), "toxic").select(
@@ -214,7 +214,8 @@ def _price_inputs(spark, root):
     medians = fe.group_medians(pre.where(F.col("split") == "train"), "area", ["beds", "baths"])
     imputed = fe.impute_from(pre, "area", ["beds", "baths"], medians).where(F.col("area").isNotNull())
     kept = imputed.drop(*fe.LISTING_DROPPED)
-    deduped = fe.drop_duplicate_keep_first(kept, "row_id")
+    # Equal listings are one row before the split is attached, so none is in both parts.
+    deduped = fe.drop_duplicate_keep_first(kept.drop("split"), "row_id").join(split, "row_id")
     base = deduped.where((F.col("unformattedPrice") != 0) & (F.col("unformattedPrice") > 15000)).checkpoint()
     train = base.where(F.col("split") == "train")
     caps = fe.ListingCleaning(fe.cap_value(train, "unformattedPrice"), fe.cap_value(train, "area"))
@@ -297,7 +298,7 @@ def predict_price(spark: SparkSession, root: str) -> DataFrame:
         return predict_with_saved(spark, root, listings)
 
 
-def impute_iterative(spark: SparkSession, root: str, max_iter: int = 5, num_trees: int = 20) -> DataFrame:
+def impute_iterative(spark: SparkSession, root: str, max_iter: int = 20, num_trees: int = 100) -> DataFrame:
     """Impute missing numeric listing values by rounds of random-forest
     predictions (see :func:`tessera.operators.imputation.impute_iterative`)."""
     from tessera.operators.imputation import impute_iterative as run

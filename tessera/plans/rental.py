@@ -147,7 +147,7 @@ def rental_extract_upsert(spark: SparkSession, root: str) -> DataFrame:
     changes = read_table(spark, root, "rental")
     try:
         current = read_published(spark, wroot, "rental_current")
-    except Exception:
+    except FileNotFoundError:
         current = spark.createDataFrame([], changes.schema)
     merged = wh.merge_latest(current, changes, ["rental_id"], "last_update")
     path, _ = publish_version(merged, wroot, "rental_current")

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, LongType, StringType, StructField,
@@ -123,7 +124,9 @@ def current_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
     """Latest registered version of every published table."""
     try:
         cat = spark.read.schema(CATALOG_SCHEMA).parquet(f"{warehouse_root}/_catalog")
-    except Exception:  # no catalog yet: nothing has been published
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":  # without a catalog, nothing has been published
+            raise
         cat = spark.createDataFrame([], CATALOG_SCHEMA)
     return (cat.groupBy("table_name")
                .agg(F.max(F.struct("published_at", "path", "rows")).alias("v"))
