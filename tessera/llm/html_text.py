@@ -24,7 +24,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements that never hold main text, and those that don't outside an article.
 NEVER = frozenset("""aside button datalist dialog footer head iframe menu nav noscript object script select style svg
     template textarea""".split())
-OUTSIDE = frozenset("form header".split())
+OUTSIDE = frozenset(["header"])
 #: Words of class, id and role that mark such parts.
 NEVER_WORDS = frozenset("""ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disclaimer discussion disqus footer menu nav navbar navigation newsletter notice notices pagination
@@ -39,7 +39,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, bool, int]] = []
-        self._open: list[tuple[str, int]] = []  # tag; 0 plain, 1 never main text, 2 not outside an article, 3 an article
+        self._open: list[tuple[str, int]] = []  # tag; 0 plain, 1 never main text, 2 not outside an article, 3 an article, 4 a form
         self._text: list[str] = []
         self._linked = 0
 
@@ -54,6 +54,8 @@ class _Lines(HTMLParser):
             return 1
         if tag in ("article", "main"):
             return 3
+        if tag == "form":
+            return 4
         return 2 if tag in OUTSIDE or words & OUTSIDE_WORDS else 0
 
     def _end_line(self) -> None:
@@ -61,7 +63,8 @@ class _Lines(HTMLParser):
         if text:
             kinds = [kind for _, kind in self._open]
             article = 3 in kinds
-            if 1 in kinds or not article and 2 in kinds:
+            # A form may be wrapped around an article, but one inside holds none of its text.
+            if 1 in kinds or not article and 2 in kinds or 4 in kinds[::-1][:kinds[::-1].index(3) if article else None]:
                 text = ""
             self.lines.append((text, article, self._linked))
         self._text, self._linked = [], 0
