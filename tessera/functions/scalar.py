@@ -156,5 +156,10 @@ def edit_metadata(meta: Column | str, put: dict[str, str] | None = None,
 def json_field(text: Column | str, field: str) -> Column:
     """A top-level field of a JSON object as text; null when the text is not
     JSON or lacks the field."""
-    return F.get_json_object(col_of(text), f"$.{field}")
+    # JSON readers stop after the first value, so the text is read inside an object and
+    # inside an array: whatever follows the value breaks at least one of them.
+    strict = {"allowSingleQuotes": "false"}
+    value = F.from_json(F.concat(F.lit('{"value":'), col_of(text), F.lit("}")), "value string", strict)["value"]
+    items = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), "array<string>", strict)
+    return F.when(F.size(items) == 1, F.get_json_object(value, f"$.{field}"))
 

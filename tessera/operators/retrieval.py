@@ -135,12 +135,15 @@ def fuse_ranks(hits: DataFrame, group: str, item: str, list_col: str, rank_col:
     return out.where(F.col("fused_rank") <= limit) if limit else out
 
 
-def relevance_gate(hits: DataFrame, group: str, passed: str) -> DataFrame:
+def relevance_gate(hits: DataFrame, group: str, passed: str, questions: DataFrame | None = None) -> DataFrame:
     """Per group: hits, kept (graded pass) and verdict 'pass' when more than
-    half are kept, 'fail' otherwise or when there are no hits."""
+    half are kept, 'fail' otherwise.  Groups of ``questions`` without any hit
+    fail as well; without that table they are unknown and get no row."""
     agg = hits.groupBy(group).agg(F.count(F.lit(1)).alias("hits"),
                                   F.count_if(F.col(passed)).alias("kept"))
-    return agg.withColumn("verdict", F.when((F.col("hits") > 0) & (F.col("kept") > F.col("hits") / 2), "pass")
+    if questions is not None:
+        agg = questions.select(group).distinct().join(agg, group, "left").na.fill(0, ["hits", "kept"])
+    return agg.withColumn("verdict", F.when(F.col("kept") > F.col("hits") / 2, "pass")
                           .otherwise("fail"))
 
 

@@ -400,43 +400,59 @@ def rental_fact(rentals: DataFrame, inventory: DataFrame, customer_d: DataFrame,
 
 
 def date_dim(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """26-column calendar date dimension: key yyyyMMdd, four date labels,
-    period labels, ordinals, Sunday-based weeks and first/last-day flags."""
+    """26-column calendar date dimension: key yyyyMMdd, four date labels, places
+    in year, month and Sunday-based week, names, abbreviations and period labels."""
     days = spark.range(0, 1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias("d"))
     d = F.col("d")
-    q = F.quarter(d)
+    quarter = F.concat(F.lit("Q"), F.quarter(d).cast("string"))
+    # Days before the month's first Sunday are week 1.
+    week_in_month = F.floor((F.dayofmonth(d) + F.dayofweek(F.trunc(d, "month")) - 2) / 7) + 1
     return days.select(
         date_key(d).alias("date_key"),
-        d.alias("full_date"),
+        d.alias("date_value"),
         F.date_format(d, "M/d/yy").alias("date_short"),
         F.date_format(d, "MMM d, yyyy").alias("date_medium"),
         F.date_format(d, "MMMM d, yyyy").alias("date_long"),
         F.date_format(d, "EEEE, MMMM d, yyyy").alias("date_full"),
-        F.dayofweek(d).alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name_of_week"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        yes_no(F.dayofweek(d).isin(1, 7)).alias("weekday_weekend"),
-        sunday_week(d).alias("week_of_year"),
+        F.dayofyear(d).cast("smallint").alias("day_in_year"),
+        F.dayofmonth(d).cast("smallint").alias("day_in_month"),
+        yes_no(F.dayofmonth(d) == 1).alias("is_first_day_in_month"),
+        yes_no(d == F.last_day(d)).alias("is_last_day_in_month"),
+        F.date_format(d, "EEE").alias("day_abbreviation"),
+        F.date_format(d, "EEEE").alias("day_name"),
+        sunday_week(d).cast("smallint").alias("week_in_year"),
+        week_in_month.cast("smallint").alias("week_in_month"),
+        yes_no(F.dayofweek(d) == 1).alias("is_first_day_in_week"),
+        yes_no(F.dayofweek(d) == 7).alias("is_last_day_in_week"),
+        F.month(d).cast("smallint").alias("month_number"),
+        F.date_format(d, "MMM").alias("month_abbreviation"),
         F.date_format(d, "MMMM").alias("month_name"),
-        F.month(d).alias("month_of_year"),
-        yes_no(d == F.last_day(d)).alias("is_last_day_of_month"),
-        q.alias("calendar_quarter"),
-        F.year(d).alias("calendar_year"),
-        F.date_format(d, "yyyy-MM").alias("calendar_year_month"),
-        F.concat(F.year(d).cast("string"), F.lit("-Q"), q.cast("string")).alias("calendar_year_qtr"),
-        F.concat(F.lit("Q"), q.cast("string")).alias("calendar_qtr_label"),
-        F.date_format(d, "yyyy-MMM").alias("calendar_year_month_label"),
-        yes_no(F.dayofmonth(d) == 1).alias("is_first_day_of_month"),
-        yes_no(d == F.date_trunc("quarter", d).cast("date")).alias("is_first_day_of_quarter"),
-        yes_no(d == F.date_add(F.add_months(F.date_trunc("quarter", d).cast("date"), 3), -1))
-          .alias("is_last_day_of_quarter"),
-        yes_no((F.month(d) == 1) & (F.dayofmonth(d) == 1)).alias("is_first_day_of_year"),
-        yes_no((F.month(d) == 12) & (F.dayofmonth(d) == 31)).alias("is_last_day_of_year"),
+        F.date_format(d, "yy").alias("year2"),
+        F.year(d).cast("smallint").alias("year4"),
+        quarter.alias("quarter_name"),
+        F.quarter(d).cast("smallint").alias("quarter_number"),
+        F.concat_ws("-", F.year(d).cast("string"), quarter).alias("year_quarter"),
+        F.date_format(d, "yyyy-MM").alias("year_month_number"),
+        F.date_format(d, "yyyy-MMM").alias("year_month_abbreviation"),
     )
 
 
+def promotion_dim(part: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """One row per promotion (a part): name, category levels, cost, and the first
+    and last order date of its sales, null when nothing was sold."""
+    runs = (lineitem.select("l_partkey", "l_orderkey")
+            .join(orders.select("o_orderkey", "o_orderdate"), F.col("l_orderkey") == F.col("o_orderkey"))
+            .groupBy(F.col("l_partkey").alias("promo_id"))
+            .agg(F.min("o_orderdate").alias("promo_begin_date"), F.max("o_orderdate").alias("promo_end_date")))
+    promotions = part.select(
+        F.col("p_partkey").cast("long").alias("promo_id"), F.col("p_brand").alias("promo_name"),
+        F.col("p_type").alias("promo_subcategory"), F.substring_index("p_type", " ", 1).alias("promo_category"),
+        F.col("p_size").cast("decimal(12,2)").alias("promo_cost"))
+    return promotions.join(runs, "promo_id", "left").select(
+        *promotions.columns, *(F.col(c).cast("timestamp_ntz").alias(c) for c in ("promo_begin_date", "promo_end_date")))
+
+
 def time_dim(spark: SparkSession, step_seconds: int = 1) -> DataFrame:
     """One row per time of day: key HHmmss, label, hour, 12-hour clock and
     AM/PM, minute, second."""
@@ -444,7 +460,7 @@ def time_dim(spark: SparkSession, step_seconds: int = 1) -> DataFrame:
     h, m, sec = (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"), (s % 60).cast("int")
     return spark.range(0, 86400, step_seconds).select(
         (h * 10000 + m * 100 + sec).cast("int").alias("time_key"),
-        F.format_string("%02d:%02d:%02d", h, m, sec).alias("time_label"),
+        F.format_string("%02d:%02d:%02d", h, m, sec).alias("time_value"),
         h.alias("hours24"),
         F.when(h % 12 == 0, 12).otherwise(h % 12).alias("hours12"),
         F.when(h < 12, "AM").otherwise("PM").alias("am_pm"),

@@ -148,11 +148,11 @@ def spatial_knn_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def neighbour_features(spark: SparkSession, root: str) -> DataFrame:
-    """Neighbour summaries from the ten nearest training listings; training
-    rows exclude themselves, test rows do not (their ids never occur among the
-    training points)."""
+    """Neighbour summaries from the ten nearest training listings, by the split
+    of all listings; training rows exclude themselves, test rows do not (their
+    ids never occur among the training points)."""
     df, _ = cleaned_listings(spark, root)
-    split = fe.split_train_test(df.select("row_id"), "row_id", 0.2, 42)
+    split = split_train_test(spark, root)
     train = df.join(split.where(F.col("split") == "train"), "row_id", "left_semi")
     pairs = knn_join(df, train, k=10, exclude_self=True)
     return neighbour_summary(pairs, train, ["area", "beds", "baths"])

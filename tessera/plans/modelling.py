@@ -273,10 +273,10 @@ def predict_with_saved(spark: SparkSession, root: str, listings: DataFrame, name
     models = work_path(spark, root, "models")
     try:
         path = current_path(spark, models, name)
-        model = PipelineModel.load(path + "/model")
-        state = json.loads(spark.read.json(path + "/state").first()["state"])
-    except Exception as err:
+    except FileNotFoundError as err:
         raise ModelNotFitted(f"no fitted price model {name} under {models}") from err
+    model = PipelineModel.load(path + "/model")
+    state = json.loads(spark.read.json(path + "/state").first()["state"])
     req = fe.require_columns(listings, fe.LISTING_REQUIRED, fe.LISTING_OPTIONAL + ["addressState"])
     rows = req.where(F.col("beds").isNotNull() & F.col("baths").isNotNull() & F.col("area").isNotNull()
                      & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -288,14 +288,9 @@ def predict_with_saved(spark: SparkSession, root: str, listings: DataFrame, name
 
 
 def predict_price(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the saved price model to the listings, fitting it first when no
-    model has been saved for these sources."""
-    listings = read_table(spark, root, "listing")
-    try:
-        return predict_with_saved(spark, root, listings)
-    except ModelNotFitted:
-        listing_price_model(spark, root)
-        return predict_with_saved(spark, root, listings)
+    """Apply the price model that :func:`listing_price_model` saved for these
+    sources to the listings; raises ModelNotFitted when there is none."""
+    return predict_with_saved(spark, root, read_table(spark, root, "listing"))
 
 
 def impute_iterative(spark: SparkSession, root: str, max_iter: int = 20, num_trees: int = 100) -> DataFrame:

@@ -16,8 +16,8 @@ from tessera.operators import warehouse as wh
 from tessera.operators.relational import value_counts as _value_counts
 from tessera.operators.profiling import box_stats_by, distinct_values as _distinct_values
 from tessera.session import work_path
-from tessera.sources.publish import (publish_version, read_published,
-                                     reconcile_counts, stage_tables)
+from tessera.sources.publish import (CountMismatch, publish_version, read_published, reconcile_counts,
+                                     register_versions, stage_tables, write_version)
 from tessera.sources.tables import read_table
 
 SOURCES = ["category", "film_language", "city", "address", "store", "staff", "patron",
@@ -70,6 +70,24 @@ def _publish(spark, root, table, df):
     return spark.read.parquet(path)
 
 
+def _switch(spark: SparkSession, root: str, versions: dict[str, tuple[str, int]], sources: dict[str, int]) -> DataFrame:
+    """Make written versions current in one step, together with table
+    ``load_report`` that sets their row counts beside those of their sources."""
+    warehouse = _warehouse_root(spark, root)
+    report = spark.createDataFrame(
+        [(name, sources[name], rows, sources[name] == rows) for name, (_, rows) in versions.items()],
+        "table_name string, source_rows bigint, published_rows bigint, matched boolean")
+    versions = versions | {"load_report": write_version(report, warehouse, "load_report")}
+    register_versions(spark, warehouse, [(name, path, rows) for name, (path, rows) in versions.items()])
+    return report
+
+
+def _load_dimension(spark: SparkSession, root: str, name: str, df: DataFrame, source: DataFrame) -> DataFrame:
+    version = write_version(df, _warehouse_root(spark, root), name)
+    _switch(spark, root, {name: version}, {name: source.count()})
+    return spark.read.parquet(version[0])
+
+
 def _staged_with_nation(spark, root, names):
     _, staged = _stage(spark, root, names)
     staged["nation"] = read_table(spark, root, "nation")
@@ -79,22 +97,22 @@ def _staged_with_nation(spark, root, names):
 def film_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """Stage the film sources, build the film dimension and publish it."""
     s = _staged_with_nation(spark, root, ["film", "film_category", "category", "film_language"])
-    return _publish(spark, root, "film_dim", _build_film(s))
+    return _load_dimension(spark, root, "film_dim", _build_film(s), s["film"])
 
 
 def customer_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     s = _staged_with_nation(spark, root, ["patron", "address", "city"])
-    return _publish(spark, root, "customer_dim", _build_customer(s))
+    return _load_dimension(spark, root, "customer_dim", _build_customer(s), s["patron"])
 
 
 def staff_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     s = _staged_with_nation(spark, root, ["staff"])
-    return _publish(spark, root, "staff_dim", wh.staff_dim(s["staff"]))
+    return _load_dimension(spark, root, "staff_dim", wh.staff_dim(s["staff"]), s["staff"])
 
 
 def store_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     s = _staged_with_nation(spark, root, ["store", "address", "city", "staff"])
-    return _publish(spark, root, "store_dim", _build_store(s))
+    return _load_dimension(spark, root, "store_dim", _build_store(s), s["store"])
 
 
 def _dimensions(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -107,37 +125,35 @@ def _fact_from(s, dims):
                           dims["store_dim"], dims["film_dim"])
 
 
-def rental_fact_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load the four dimensions, then build and publish the rental fact."""
-    s = _staged_with_nation(spark, root, SOURCES)
-    dims = {name: _publish(spark, root, name, df) for name, df in _dimensions(s).items()}
-    expected = s["rental"].select("rental_id").distinct().count()
-    path, _ = publish_version(_fact_from(s, dims), _warehouse_root(spark, root), "rental_fact",
-                              expected_rows=expected)
-    return spark.read.parquet(path)
-
-
-def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Stage every source, build the four dimensions and the fact, verify each
-    against its source count and publish it; report both counts per table."""
+def _load_warehouse(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Stage every source and write the dimensions and the fact.  Readers switch
+    to all of them together, after the fact holds every rental; a run that stops
+    earlier leaves them on the previous set.  Returns the count report and the fact."""
     s = _staged_with_nation(spark, root, SOURCES)
-    expected = {
+    warehouse = _warehouse_root(spark, root)
+    sources = {
         "film_dim": _film_source_rows(s),
         "customer_dim": s["patron"].count(),
         "staff_dim": s["staff"].count(),
         "store_dim": s["store"].count(),
+        "rental_fact": s["rental"].select("rental_id").distinct().count(),
     }
-    rows, dims = [], {}
-    for name, df in _dimensions(s).items():
-        path, n = publish_version(df, _warehouse_root(spark, root), name)
-        dims[name] = spark.read.parquet(path)
-        rows.append((name, expected[name], n, expected[name] == n))
-    fact_expected = s["rental"].select("rental_id").distinct().count()
-    _, n = publish_version(_fact_from(s, dims), _warehouse_root(spark, root), "rental_fact",
-                           expected_rows=fact_expected)
-    rows.append(("rental_fact", fact_expected, n, fact_expected == n))
-    return spark.createDataFrame(
-        rows, "table_name string, source_rows bigint, published_rows bigint, matched boolean")
+    versions = {name: write_version(df, warehouse, name) for name, df in _dimensions(s).items()}
+    dims = {name: spark.read.parquet(path) for name, (path, _) in versions.items()}
+    path, rows = versions["rental_fact"] = write_version(_fact_from(s, dims), warehouse, "rental_fact")
+    if rows != sources["rental_fact"]:
+        raise CountMismatch(f"rental_fact: wrote {rows} rows, expected {sources['rental_fact']}")
+    return _switch(spark, root, versions, sources), spark.read.parquet(path)
+
+
+def rental_fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four dimensions and the rental fact; returns the fact."""
+    return _load_warehouse(spark, root)[1]
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load the whole warehouse; returns source and published counts per table."""
+    return _load_warehouse(spark, root)[0]
 
 
 def rental_extract_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -160,14 +176,14 @@ def reconcile_load_counts(spark: SparkSession, root: str) -> DataFrame:
     expected = read_table(spark, root, "rental").select("rental_id").distinct().count()
     try:
         fact = read_published(spark, _warehouse_root(spark, root), "rental_fact")
-    except Exception:
+    except FileNotFoundError:
         fact = rental_fact_load(spark, root)
     return reconcile_counts(spark, expected, fact.count(), strict=False)
 
 
 def date_dimension_load(spark: SparkSession, root: str) -> DataFrame:
-    """Generate the 26-column date dimension over the span of rental dates and
-    publish it."""
+    """Generate the 26-column date dimension over the span of rental and return
+    dates and publish it."""
     r = read_table(spark, root, "rental")
     span = r.agg(F.min("rental_date").cast("date").alias("lo"),
                  F.max(F.greatest("rental_date", "return_date")).cast("date").alias("hi")).first()
@@ -176,6 +192,18 @@ def date_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, root, "date_dim", wh.date_dim(spark, start, end))
 
 
+def time_dimension_load(spark: SparkSession, root: str) -> DataFrame:
+    """Generate the dimension of all seconds of a day and publish it, once every
+    time key of the rentals is found in it."""
+    times = wh.time_dim(spark)
+    keys = (read_table(spark, root, "rental").where(F.col("rental_date").isNotNull())
+            .select(F.date_format("rental_date", "HHmmss").cast("int").alias("time_key")).distinct())
+    unknown = keys.join(times, "time_key", "left_anti").count()
+    if unknown:
+        raise CountMismatch(f"time_dim lacks {unknown} time keys of the rentals")
+    return _publish(spark, root, "time_dim", times)
+
+
 def film_category_bridge(spark: SparkSession, root: str) -> DataFrame:
     bridge = wh.weighted_bridge(read_table(spark, root, "film_category"), "film_id", "category_id")
     return bridge.select(F.col("film_id").cast("long"), F.col("category_id").cast("int"), "weight")

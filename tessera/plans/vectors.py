@@ -8,8 +8,6 @@ form the corpus, chunk_id = vec_id.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +38,7 @@ def _centres(df: DataFrame, ids: list[int]) -> list[list[float]]:
 
 def assign_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Nearest of the centres vec_id 0..4 for each embedding, per metric."""
-    df = _emb(spark, root)
+    df = _vectors(spark, root)
     centres = _centres(df, list(range(5)))
     parts = [cl.assign_clusters(df, "embedding", centres, m).select(
         F.lit(m).alias("metric"), "vec_id", F.col("cluster").cast("int"), "distance") for m in cl.METRICS]
@@ -204,16 +202,23 @@ def _graded(df: DataFrame) -> DataFrame:
                  .withColumn("passed", F.coalesce(F.col("_ql") == F.col("_cl"), F.lit(False))))
 
 
+def _verdicts(df: DataFrame, graded: DataFrame) -> DataFrame:
+    questions = _questions(df).select((F.col("vec_id") / 4).cast("long").alias("question_id"))
+    return rt.relevance_gate(graded, "question_id", "passed", questions)
+
+
 def relevance_gate(spark: SparkSession, root: str) -> DataFrame:
-    return rt.relevance_gate(_graded(_emb(spark, root)), "question_id", "passed").select(
-        "question_id", "hits", "kept", "verdict")
+    """Whether each question found enough relevant chunks; questions without hits fail."""
+    df = _emb(spark, root)
+    return _verdicts(df, _graded(df)).select("question_id", "hits", "kept", "verdict")
 
 
 def append_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Kept hits, then up to five external results (benchmark items) for
     questions that failed the gate."""
-    graded = _graded(_emb(spark, root))
-    verdicts = rt.relevance_gate(graded, "question_id", "passed")
+    df = _emb(spark, root)
+    graded = _graded(df)
+    verdicts = _verdicts(df, graded)
     kept = graded.where("passed")
     external = read_table(spark, root, "benchmark").select(
         (F.col("item_id") % 5).cast("long").alias("question_id"), "item_id")
@@ -222,9 +227,9 @@ def append_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_collection(spark: SparkSession, root: str) -> DataFrame:
-    """Append the embeddings as chunks to collection 'main' of a fresh vector
-    store and read the collection back by name."""
-    store = work_path(spark, root, "collections", f"store-{uuid.uuid4().hex[:12]}")
+    """Append the embeddings as chunks to collection 'main' of the vector store
+    and read back the collection by name: each run adds its rows to earlier ones."""
+    store = work_path(spark, root, "vector_store")
     rows = _emb(spark, root).select(F.col("vec_id").alias("chunk_id"), "embedding", "label")
     append_to_collection(rows, store, "main")
     return read_collection(spark, store, "main").select("collection", "chunk_id", "embedding", "label")
@@ -266,18 +271,20 @@ FROM f
 RELEVANCE_GATE_SQL = FUSE_RANKS_SQL.replace("""SELECT question_id, chunk_id, score,
   CAST(row_number()""", """, fr AS (SELECT question_id, chunk_id, score,
   CAST(row_number()""") + """)
-SELECT fr.question_id, count(*) AS hits,
+SELECT qs.question_id, count(fr.chunk_id) AS hits,
   count(*) FILTER (WHERE coalesce(ql.label = cl.label, false)) AS kept,
-  CASE WHEN count(*) > 0 AND count(*) FILTER (WHERE coalesce(ql.label = cl.label, false)) > count(*) / 2
+  CASE WHEN count(*) FILTER (WHERE coalesce(ql.label = cl.label, false)) > count(fr.chunk_id) / 2
        THEN 'pass' ELSE 'fail' END AS verdict
-FROM fr LEFT JOIN embeddings ql ON ql.vec_id = fr.question_id * 4
+FROM (SELECT DISTINCT vec_id // 4 AS question_id FROM embeddings WHERE vec_id < 20) qs
+LEFT JOIN fr ON fr.question_id = qs.question_id
+LEFT JOIN embeddings ql ON ql.vec_id = fr.question_id * 4
 LEFT JOIN embeddings cl ON cl.vec_id = fr.chunk_id
-GROUP BY fr.question_id
+GROUP BY qs.question_id
 """
 
 ASSIGN_CLUSTERS_SQL = """
 WITH cen AS (SELECT CAST(vec_id AS INTEGER) AS idx, embedding::DOUBLE[] AS c FROM embeddings WHERE vec_id < 5),
-p AS (SELECT vec_id, embedding::DOUBLE[] AS e FROM embeddings),
+p AS (SELECT vec_id, embedding::DOUBLE[] AS e FROM embeddings WHERE embedding IS NOT NULL),
 d AS (
   SELECT 'euclidean' AS metric, vec_id, idx, sqrt(list_sum(list_transform(list_zip(e, c), lambda x: (x[1] - x[2]) ^ 2))) AS dist FROM p, cen
   UNION ALL

@@ -1,6 +1,5 @@
-"""Named vector collections stored as one parquet dataset partitioned by
-collection name.  Appends never rewrite earlier rows, and a collection is
-reopened by name through partition pruning."""
+"""Named vector collections in one store, each with its own columns.  Appends
+never rewrite earlier rows, and any later session can reopen a collection by name."""
 
 from __future__ import annotations
 
@@ -11,12 +10,9 @@ from pyspark.sql import functions as F
 def append_to_collection(rows: DataFrame, store: str, name: str) -> None:
     """Append ``rows`` to collection ``name`` under ``store``; earlier rows,
     including identical ones, are kept."""
-    (rows.withColumn("collection", F.lit(name))
-         .write.mode("append").partitionBy("collection").parquet(store))
+    rows.drop("collection").write.mode("append").parquet(f"{store}/{name}")
 
 
 def read_collection(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Every row ever appended to ``name``.  The filter on the partition column
-    prunes the scan to that collection's folder."""
-    df = spark.read.parquet(store).where(F.col("collection") == name)
-    return df.select("collection", *[c for c in df.columns if c != "collection"])
+    """Every row ever appended to ``name``."""
+    return spark.read.parquet(f"{store}/{name}").select(F.lit(name).alias("collection"), "*")
