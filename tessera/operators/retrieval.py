@@ -1,17 +1,18 @@
 """Batch retrieval: exact vector top-k, maximal marginal relevance, rank
 fusion, relevance gating and fallback results.
 
-Vector search compares blocks of queries with blocks of the corpus.  Each
-(query block, corpus block) pair is one pandas group holding at most
-``block_rows`` rows of each side; it returns only the best k candidates per
-query, so what is shuffled afterwards is queries x corpus blocks x k rows,
-never all pairs.
+Vector search sends a small batch of queries to the corpus, which stays where it
+is.  Larger tables of queries are cut into blocks, as is the corpus; each (query
+block, corpus block) pair is one pandas group holding about ``block_rows`` rows of
+each side.  Both ways return only the best k candidates per query and block, so
+what is shuffled afterwards is never all pairs.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,18 +35,13 @@ def vector_top_k(queries: DataFrame, corpus: DataFrame, k: int, query_id: str, c
                  query_vec: str = "embedding", corpus_vec: str = "embedding",
                  exclude_self: bool = False, block_rows: int = 4096) -> DataFrame:
     """Exact k most cosine-similar corpus rows per query: ``qid, rank, cid,
-    similarity``; ties by corpus id.  ``exclude_self`` drops cid == qid."""
+    similarity``; ties by corpus id.  ``exclude_self`` drops cid == qid.  Up to
+    ``block_rows`` queries are sent to the corpus without shuffling it."""
     # Rows without a vector have no similarity and take no part.
     queries = queries.where(F.col(query_vec).isNotNull())
     corpus = corpus.where(F.col(corpus_vec).isNotNull())
-    nq, nc = queries.count(), corpus.count()
-    bq, bc = _blocks(nq, block_rows), _blocks(nc, block_rows)
-    q = (queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("v"))
-         .withColumn("qb", (F.abs(F.xxhash64("qid")) % bq).cast("int"))
-         .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
-    c = (corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("v"))
-         .withColumn("cb", (F.abs(F.xxhash64("cid")) % bc).cast("int"))
-         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
+    q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("v"))
+    c = corpus.select(F.col(corpus_id).cast("long").alias("cid"), F.col(corpus_vec).alias("v"))
 
     def block_top_k(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or cpdf.empty:
@@ -74,8 +70,25 @@ def vector_top_k(queries: DataFrame, corpus: DataFrame, k: int, query_id: str, c
         return pd.DataFrame({"qid": np.array(out_q, dtype=np.int64), "cid": np.array(out_c, dtype=np.int64),
                              "similarity": np.array(out_s, dtype=np.float64)})
 
-    hits = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
-        lambda a, b: block_top_k(a, b), HIT_SCHEMA)
+    nq = q.count()
+    if nq <= block_rows:
+        batch = q.toPandas()
+        rows = max(1, block_rows * 1024 // max(nq, 1))
+
+        def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part in parts:
+                for at in range(0, len(part), rows):
+                    yield block_top_k(batch, part.iloc[at:at + rows])
+
+        hits = c.mapInPandas(search, HIT_SCHEMA)
+    else:
+        bq, bc = _blocks(nq, block_rows), _blocks(c.count(), block_rows)
+        q = (q.withColumn("qb", (F.abs(F.xxhash64("qid")) % bq).cast("int"))
+             .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1)))))
+        c = (c.withColumn("cb", (F.abs(F.xxhash64("cid")) % bc).cast("int"))
+             .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)))))
+        hits = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+            lambda a, b: block_top_k(a, b), HIT_SCHEMA)
     w = Window.partitionBy("qid").orderBy(F.desc("similarity"), "cid")
     return (hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
                 .select("qid", F.col("rank").cast("int"), "cid", "similarity"))

@@ -2,6 +2,8 @@
 
 import tempfile
 
+import numpy as np
+
 from tessera.operators import assistant as qa
 from tessera.operators import retrieval as rt
 from tessera.operators.documents import cleaning_report, load_pages
@@ -66,3 +68,17 @@ def test_pages_split_at_form_feeds_and_missing_text_counts_as_short(spark):
     assert [r.text for r in pages.where("doc_id = 1").orderBy("page").collect()] == ["one", "two", ""]
     report = cleaning_report(docs, "source", ["doc_id"], min_length=3).first()
     assert (report.total, report.short, report.valid) == (2, 1, 1)
+
+
+def test_few_questions_leave_the_corpus_in_place(spark):
+    rng = np.random.default_rng(2)
+    corpus = spark.createDataFrame([(i, v) for i, v in enumerate(rng.normal(size=(300, 8)).tolist())] + [(300, None), (301, [0.0] * 8)],
+                                   "id long, embedding array<double>").repartition(5)
+    questions = corpus.where("id < 12")
+    sent = rt.vector_top_k(questions, corpus, 4, "id", "id", exclude_self=True)
+    blocks = rt.vector_top_k(questions, corpus, 4, "id", "id", exclude_self=True, block_rows=10)
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert "CoGroup" not in plan and "MapInPandas" in plan
+    rounded = [sorted((r.qid, r.rank, r.cid, round(r.similarity, 9)) for r in hits.collect()) for hits in (sent, blocks)]
+    assert rounded[0] == rounded[1] and len(rounded[0]) == 48
+    assert rt.vector_top_k(questions.limit(0), corpus, 4, "id", "id").isEmpty()
