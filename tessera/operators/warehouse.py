@@ -135,6 +135,25 @@ def agent_territory_sales(fact: DataFrame, agents: DataFrame, customers: DataFra
             .orderBy(F.desc("agent_total"), "agent_id", "region"))
 
 
+def agent_assignment_report(fact: DataFrame, assigned: DataFrame, agents: DataFrame) -> DataFrame:
+    """Sales per agent when each agent assigned to an order is credited with all of
+    it, beside the total when only its lowest supplier is.  Repeated assignments
+    count once, missing amounts as 0; an order without agents is credited to nobody."""
+    orders = fact.groupBy("order_id").agg(
+        F.min("supp_id").alias("single"), F.sum(F.coalesce(F.col("amount_sold"), F.lit(0).cast("decimal(18,2)"))).alias("amount"))
+    nothing = F.lit(0).cast("decimal(28,2)")
+    every = (assigned.select(F.col("agent_id").cast("long").alias("agent_id"), F.col("order_id").cast("long").alias("order_id"))
+             .distinct().join(orders, "order_id").select("agent_id", F.lit(1).alias("n"), "amount", nothing.alias("alone")))
+    single = orders.select(F.col("single").alias("agent_id"), F.lit(0).alias("n"), nothing.alias("amount"), F.col("amount").alias("alone"))
+    totals = (every.unionByName(single).where("agent_id is not null").groupBy("agent_id")
+              .agg(F.sum("n").alias("orders_credited"), F.sum("amount").cast("decimal(28,2)").alias("agent_total"),
+                   F.sum("alone").cast("decimal(28,2)").alias("single_agent_total")))
+    names = agents.select(F.col("s_suppkey").alias("agent_id"), F.col("s_name").alias("agent_name"))
+    return totals.join(names, "agent_id", "left").select(
+        "agent_id", "agent_name", "orders_credited", "agent_total", "single_agent_total",
+        (F.col("agent_total") - F.col("single_agent_total")).cast("decimal(28,2)").alias("difference"))
+
+
 def customer_profile_dim(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Customer with country and region; the country lookup is optional."""
     n = nations.select(F.col("n_nationkey"), F.col("n_name").alias("country_name"), "n_regionkey")
