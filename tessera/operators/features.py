@@ -239,7 +239,7 @@ def stratified_sizes(counts: dict, test_size: float) -> dict:
 
 def split_stratified(df: DataFrame, id_col: str, label: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Seeded split that keeps class shares.  Rank within a class comes from
-    the bucketed exact rank of :func:`exact_quantiles`' approach: classes are
+    value ranges (:func:`rank_within`): classes are
     few, and a large class is still spread over many tasks.  Rows without a
     label all train."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}

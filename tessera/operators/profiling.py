@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from tessera.session import ensure_checkpoint_dir, shuffle_partitions
+
 # Parts of this module run inside Python workers; ship them by value so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,115 +40,72 @@ def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, probs: Sequence[float],
-                    buckets: int = 32, accuracy: int = 10000) -> DataFrame:
+                    ranges: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``col`` per group of ``keys``.
 
     Output: keys, ``n`` (non-null values) and one double column ``q{i}`` per
-    probability.  Each group is split into up to ``buckets`` value ranges using
-    a bounded approximate sketch, rows are counted per range, and a row's exact
-    rank is its range's offset plus its position inside the range.  A hot
-    group is therefore spread over many tasks, and only the 2 x len(probs)
-    order statistics per group are brought together."""
-    keys = list(keys)
-    vals = df.select(*keys, F.col(col).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if not keys:
-        return _global_quantiles(vals, probs, buckets, accuracy)
-    inner = [i / buckets for i in range(1, buckets)]
-    sketch = vals.groupBy(*keys).agg(
-        F.percentile_approx("_v", inner, accuracy).alias("_bounds"),
-        F.count(F.lit(1)).alias("n"))
-    ranged = _join_keys(vals, sketch, keys).withColumn(
-        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
-    counts = ranged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(
-        Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))).drop("_c")
-    ranked = _join_keys(ranged, offsets, [*keys, "_bucket"]).withColumn(
-        "_rank", F.col("_off") + F.row_number().over(
-            Window.partitionBy(*keys, "_bucket").orderBy("_v")) - 1)
-    pos = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    needed = F.array(*[F.floor(x) for x in pos], *[F.ceil(x) for x in pos])
-    picked = (ranked.where(F.array_contains(needed, F.col("_rank")))
-              .groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_m")))
-    stats = _join_keys(sketch.select(*keys, "n"), picked, keys)
-    out = []
-    for i, x in enumerate(pos):
-        lo_v = F.element_at("_m", F.floor(x))
-        hi_v = F.element_at("_m", F.ceil(x))
-        out.append((lo_v + (x - F.floor(x)) * (hi_v - lo_v)).alias(f"q{i}"))
-    return stats.select(*keys, "n", *out)
-
-
-def _global_quantiles(vals: DataFrame, probs: Sequence[float], buckets: int,
-                      accuracy: int) -> DataFrame:
-    """Ungrouped form of :func:`exact_quantiles`: bucket bounds, bucket counts
-    and the picked order statistics are each bounded in size, so they travel
-    through the driver as literals."""
-    spark = vals.sparkSession
-    inner = [i / buckets for i in range(1, buckets)]
-    head = vals.agg(F.percentile_approx("_v", inner, accuracy).alias("b"),
-                    F.count(F.lit(1)).alias("n")).first()
-    n = int(head["n"])
-    schema = "n bigint, " + ", ".join(f"q{i} double" for i in range(len(probs)))
-    if n == 0:
-        return spark.createDataFrame([(0, *[None] * len(probs))], schema)
-    bounds = F.array(*[F.lit(float(b)) for b in head["b"]])
-    ranged = vals.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col("_v"))))
-    counts = dict(ranged.groupBy("_bucket").count().collect())
-    offsets, acc = {}, 0
-    for b in sorted(counts):
-        offsets[b] = acc
-        acc += counts[b]
-    pos = [p * (n - 1) for p in probs]
-    needed = sorted({int(math.floor(x)) for x in pos} | {int(math.ceil(x)) for x in pos})
-    # Only the buckets holding a needed rank are ranked, all in one job.
-    wanted = {}
-    for r in needed:
-        for b in sorted(counts):
-            if offsets[b] <= r < offsets[b] + counts[b]:
-                wanted.setdefault(b, []).append(r - offsets[b])
-    local = F.create_map(*[x for b, rs in wanted.items()
-                           for x in (F.lit(b), F.array(*[F.lit(r) for r in rs]))])
-    rows = (ranged.where(F.col("_bucket").isin(list(wanted)))
-            .withColumn("_r", F.row_number().over(Window.partitionBy("_bucket").orderBy("_v")) - 1)
-            .where(F.array_contains(F.element_at(local, F.col("_bucket")), F.col("_r")))
-            .select("_bucket", "_r", "_v").collect())
-    picked = {offsets[r["_bucket"]] + r["_r"]: r["_v"] for r in rows}
-    qs = []
-    for x in pos:
-        lo, hi = picked[int(math.floor(x))], picked[int(math.ceil(x))]
-        qs.append(lo + (x - math.floor(x)) * (hi - lo))
-    return spark.createDataFrame([(n, *qs)], schema)
+    probability; groups without values have no row.  Rows are first counted per
+    distinct value, so repeated values collapse before the shuffle.  The counts
+    are cut into ``ranges`` ranges of (keys, value), one per shuffle partition by
+    default.  Running totals over whole ranges tell which of them hold a wanted
+    rank, and only those are ranked.  A hot group is spread over many ranges."""
+    keys, spark = list(keys), df.sparkSession
+    ensure_checkpoint_dir(spark)
+    counts = (df.select(*keys, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .repartitionByRange(ranges or shuffle_partitions(spark), *keys, "_v")
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_size")).select(
+        *keys, "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"), "_size",
+        F.sum("_size").over(group).alias("n"))
+    pos = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    totals = totals.withColumn("_ranks", F.array_distinct(F.array(*[r(x) for x in pos for r in (F.floor, F.ceil)])))
+    holds = lambda first, size: F.exists("_ranks", lambda r: (r >= first) & (r < first + size))
+    ranked = _join_keys(counts, totals.where(holds(F.col("_before"), F.col("_size"))), [*keys, "_range"]).withColumn(
+        "_first", F.col("_before") - F.col("_c") + F.sum("_c").over(Window.partitionBy(*keys, "_range").orderBy("_v")))
+    picked = (ranked.where(holds(F.col("_first"), F.col("_c"))).groupBy(*keys, "n")
+              .agg(F.collect_list(F.struct("_first", "_c", "_v")).alias("_picked")))
+
+    def value_at(rank: Column) -> Column:
+        return F.filter("_picked", lambda x: (x["_first"] <= rank) & (rank < x["_first"] + x["_c"]))[0]["_v"]
+
+    return picked.select(*keys, "n", *[
+        (value_at(F.floor(x)) + (x - F.floor(x)) * (value_at(F.ceil(x)) - value_at(F.floor(x)))).alias(f"q{i}")
+        for i, x in enumerate(pos)])
+
+
+def _stacked(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per row and column: ``column_name`` and the ``value`` as a double."""
+    return df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])))
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """One row per column: ``column_name``, n and q0.. over the whole table, with
+    n 0 and nulls for a column without values.  All columns share one scan."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    found = exact_quantiles(_stacked(df, cols), ["column_name"], "value", probs)
+    return names.join(found, "column_name", "left").na.fill(0, ["n"])
 
 
 def quantile_values(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Exact interpolated quantiles of a column as Python floats."""
-    row = quantile_row(df, col, probs).first()
+    row = column_quantiles(df, [col], probs).first()
     return [row[f"q{i}"] for i in range(len(probs))]
 
 
-def quantile_row(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:
-    """One row: n and q0.. of ``col`` over the whole table."""
-    return exact_quantiles(df, [], col, probs)
-
-
 def quantiles_long(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """One row per (column_name, probability)."""
-    parts = []
-    for c in cols:
-        q = quantile_row(df, c, probs)
-        parts.append(q.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("probability"),
-                     F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])).alias("r")
-        ).select("r.*"))
-    return reduce(DataFrame.unionByName, parts)
+    return column_quantiles(df, cols, probs).select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(float(p)).alias("probability"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])))
 
 
-def box_stats_by(df: DataFrame, key: str | None, col: str, whis: float = 1.5) -> DataFrame:
+def box_stats_by(df: DataFrame, key: str, col: str, whis: float = 1.5) -> DataFrame:
     """Per group: n, q1, median, q3, whiskers (extreme values inside the
     fences), outliers strictly outside them and the count of negatives."""
-    keys = [key] if key else []
+    keys = [key]
     q = exact_quantiles(df, keys, col, [0.25, 0.5, 0.75]).select(
         *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     v = df.select(*keys, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
@@ -202,18 +161,14 @@ def ranked_group_mean(df: DataFrame, key: str, col: str, name: str = "mean") ->
 
 
 def describe(df: DataFrame, cols: Sequence[str], percentiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
-    """Count, mean, sample deviation, min, percentiles and max per column."""
-    parts = []
-    for c in cols:
-        basic = df.agg(F.count(c).alias("count"), F.avg(c).alias("mean"),
-                       F.stddev_samp(c).alias("std"), F.min(F.col(c).cast("double")).alias("min"),
-                       F.max(F.col(c).cast("double")).alias("max"))
-        qs = quantile_values(df, c, percentiles)
-        names = [f"p{int(round(p * 100))}" for p in percentiles]
-        parts.append(basic.select(
-            F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-            *[F.lit(q).cast("double").alias(n) for q, n in zip(qs, names)], "max"))
-    return reduce(DataFrame.unionByName, parts)
+    """Count, mean, sample deviation, min, percentiles and max per column; one
+    scan for the quantiles and one for the rest, however many columns there are."""
+    basic = _stacked(df, cols).groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return column_quantiles(df, cols, percentiles).join(basic, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min",
+        *[F.col(f"q{i}").alias(f"p{int(round(p * 100))}") for i, p in enumerate(percentiles)], "max")
 
 
 def missing_rates(df: DataFrame, places: int = 2) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VarcharType
 
 from tessera.functions.scalar import (date_key, join_address, sunday_week,
                                       time_key)
@@ -211,6 +212,9 @@ def _flag_name(label: str) -> str:
     return "".join(ch for ch in label.lower().replace(" ", "_") if ch.isalnum() or ch == "_")
 
 
+FILM_FLAGS = [*(f"film_has_{_flag_name(f)}" for f in FEATURES), *(f"film_in_category_{_flag_name(c)}" for c in CATEGORIES)]
+
+
 def rating_text(code) -> F.Column:
     expr = None
     for value, text in RATING_TEXT:
@@ -282,10 +286,9 @@ def _address_geo(address: DataFrame, city: DataFrame, nation: DataFrame) -> Data
                     "district", "postal_code", "phone", "city", "country"))
 
 
-def customer_dim(patron: DataFrame, address: DataFrame, city: DataFrame, nation: DataFrame) -> DataFrame:
-    """Type 2 customer dimension, initial load."""
-    geo = _address_geo(address, city, nation)
-    rows = patron.join(geo, "address_id").select(
+def _customer_rows(patron: DataFrame, address: DataFrame, city: DataFrame, nation: DataFrame) -> DataFrame:
+    """Patrons as first versions of the customer dimension, without keys."""
+    rows = patron.join(_address_geo(address, city, nation), "address_id").select(
         F.col("last_update").alias("customer_last_update"),
         F.col("customer_id").cast("long").alias("customer_id"),
         F.col("first_name").alias("customer_first_name"),
@@ -301,9 +304,88 @@ def customer_dim(patron: DataFrame, address: DataFrame, city: DataFrame, nation:
         F.col("country").alias("customer_country"),
         F.col("create_date").alias("_from"),
     )
-    rows = scd2_initial(rows, "customer", F.col("_from")).drop("_from")
+    return scd2_initial(rows, "customer", F.col("_from")).drop("_from")
+
+
+def customer_dim(patron: DataFrame, address: DataFrame, city: DataFrame, nation: DataFrame) -> DataFrame:
+    """Type 2 customer dimension, initial load."""
+    rows = _customer_rows(patron, address, city, nation)
     keyed = number_rows(rows, ["customer_id"], "customer_key")
-    return keyed.select("customer_key", *[c for c in rows.columns])
+    return keyed.select("customer_key", *rows.columns)
+
+
+def update_customer_dim(current: DataFrame, changes: DataFrame, address: DataFrame, city: DataFrame,
+                        nation: DataFrame) -> DataFrame:
+    """Merge a later patron extract into the customer dimension.
+
+    An extract row opens a version when it is later than the customer's first
+    version and anything but its update time differs from the row before it; that
+    version lasts until the next begins.  Versions keep the keys they have, and new
+    ones continue the numbering.  The order of the extract does not matter, and
+    merging it again changes nothing."""
+    own = [c for c in current.columns if c not in ("customer_key", "customer_version_number", "customer_valid_through")]
+    told = [c for c in own if c not in ("customer_last_update", "customer_id", "customer_valid_from")]
+    extract = _customer_rows(changes, address, city, nation).select(*own).distinct()
+    rows = (current.select("customer_key", "customer_version_number", *own)
+            .unionByName(extract, allowMissingColumns=True).withColumn("_told", F.struct(*told)))
+    # Of rows with the same update time, the version already held comes first.
+    history = Window.partitionBy("customer_id").orderBy(
+        F.coalesce(F.col("customer_version_number") > 1, F.lit(True)), "customer_last_update",
+        F.col("customer_key").isNull(), "_told", "customer_valid_from")
+    begun = F.first(F.greatest("customer_last_update", "customer_valid_from")).over(history)
+    held = F.col("customer_key").isNotNull()
+    rows = (rows.withColumns({"_row": F.row_number().over(history), "_begun": begun})
+            .where(held | (F.col("_row") == 1) | (F.col("customer_last_update") > F.col("_begun")))
+            .withColumn("_before", F.lag("_told").over(history))
+            .where(held | (F.col("_row") == 1) | ~F.col("_told").eqNullSafe(F.col("_before")))
+            .withColumn("customer_valid_from", F.when(held | (F.col("_row") == 1), F.col("customer_valid_from"))
+                        .otherwise(F.col("customer_last_update"))))
+    versions = Window.partitionBy("customer_id").orderBy("_row")
+    merged = rows.select("customer_key", *own, F.row_number().over(versions).cast("smallint").alias("customer_version_number"),
+                         F.coalesce(F.lead("customer_valid_from").over(versions), F.lit(VALID_THROUGH).cast("timestamp_ntz"))
+                         .alias("customer_valid_through")).checkpoint()
+    last = current.agg(F.max("customer_key")).first()[0] or 0
+    opened = number_rows(merged.where("customer_key is null").drop("customer_key"),
+                         ["customer_id", "customer_version_number"], "customer_key", start=last + 1)
+    return merged.where("customer_key is not null").unionByName(opened).select(*current.columns)
+
+
+def rekey_customers(fact: DataFrame, rentals: DataFrame, customer_d: DataFrame) -> DataFrame:
+    """The rental fact with each rental's customer version at its rental date."""
+    dated = latest_rentals(rentals).select("rental_id", "customer_id", "rental_date")
+    keyed = _key_in_range(dated, customer_d, "customer_id", "customer_id", "customer_key", "customer", "rental_date")
+    return fact.drop("customer_key").join(keyed.select("rental_id", "customer_key"), "rental_id").select(*fact.columns)
+
+
+def rental_category_report(rentals: DataFrame, inventory: DataFrame, film: DataFrame, film_category: DataFrame,
+                           category: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rentals, returns and late returns per store country, film category and quarter.
+
+    A film's rentals are shared evenly among its categories.  ``stores`` has
+    ``store_id`` and ``store_country``.  Missing links give null, never a lost rental.
+    Rentals are counted per store and film before the small tables join."""
+    copies = inventory.select("inventory_id", "store_id", "film_id")
+    allowed = film.select("film_id", F.col("rental_duration").cast("int").alias("_days"))
+    late = F.col("return_date") > F.col("rental_date") + F.make_dt_interval(days=F.col("_days"))
+    counts = (latest_rentals(rentals).join(copies, "inventory_id", "left").join(allowed, "film_id", "left")
+              .groupBy("store_id", "film_id", F.year("rental_date").alias("rental_year"),
+                       F.quarter("rental_date").alias("rental_quarter"))
+              .agg(F.count(F.lit(1)).alias("rentals"), F.count("return_date").alias("returns"), F.count_if(late).alias("late_returns")))
+    shares = weighted_bridge(film_category, "film_id", "category_id").join(
+        category.select("category_id", F.col("name").alias("category_name")), "category_id", "left")
+    weight = F.coalesce("weight", F.lit(1.0))
+    return (counts.join(shares, "film_id", "left").join(stores, "store_id", "left")
+            .groupBy("store_country", "category_name", "rental_year", "rental_quarter")
+            .agg(*[F.sum(F.col(c) * weight).alias(c) for c in ("rentals", "returns", "late_returns")]))
+
+
+def broken_rules(schema: StructType) -> Column:
+    """The rules of a declared table that a row breaks, as an array of texts: a
+    value longer than its varchar, or null where the column is declared not null."""
+    rules = [F.when(F.length(f.name) > f.dataType.length, f"{f.name} is longer than {f.dataType.length}")
+             for f in schema if isinstance(f.dataType, VarcharType)]
+    rules += [F.when(F.col(f.name).isNull(), f"{f.name} is null") for f in schema if not f.nullable]
+    return F.array_compact(F.array(*rules))
 
 
 def staff_dim(staff: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import warehouse as wh
 from tessera.operators.relational import value_counts as _value_counts
@@ -18,7 +19,7 @@ from tessera.operators.profiling import box_stats_by, distinct_values as _distin
 from tessera.session import work_path
 from tessera.sources.publish import (CountMismatch, publish_version, read_published, reconcile_counts,
                                      register_versions, stage_tables, write_version)
-from tessera.sources.tables import read_table
+from tessera.sources.tables import conform, read_table
 
 SOURCES = ["category", "film_language", "city", "address", "store", "staff", "patron",
            "film", "film_category", "inventory", "rental"]
@@ -156,6 +157,99 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     return _load_warehouse(spark, root)[0]
 
 
+def _published_or_loaded(spark: SparkSession, root: str, table: str, load) -> DataFrame:
+    """The current version of a warehouse table, loaded first if there is none."""
+    try:
+        return read_published(spark, _warehouse_root(spark, root), table)
+    except FileNotFoundError:
+        load(spark, root)
+        return read_published(spark, _warehouse_root(spark, root), table)
+
+
+def _updated_customers(spark: SparkSession, root: str) -> DataFrame:
+    s = {name: read_table(spark, root, name) for name in ["patron_change", *GEO]}
+    current = _published_or_loaded(spark, root, "customer_dim", customer_dimension_load)
+    return wh.update_customer_dim(current, s["patron_change"], s["address"], s["city"], s["nation"])
+
+
+def customer_dimension_update(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the later patron extract into the published customer dimension and
+    publish the result in its place."""
+    return _publish(spark, root, "customer_dim", _updated_customers(spark, root))
+
+
+def rental_fact_scd2_update(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the later patron extract into the customer dimension and give every
+    rental the version that was valid when it began.  Readers switch to the new
+    dimension and the new fact together."""
+    warehouse = _warehouse_root(spark, root)
+    fact = _published_or_loaded(spark, root, "rental_fact", _load_warehouse)
+    customers = write_version(_updated_customers(spark, root), warehouse, "customer_dim")
+    rekeyed = wh.rekey_customers(fact, read_table(spark, root, "rental"), spark.read.parquet(customers[0]))
+    path, rows = write_version(rekeyed, warehouse, "rental_fact")
+    if rows != fact.count():
+        raise CountMismatch(f"rental_fact: wrote {rows} rows, expected {fact.count()}")
+    register_versions(spark, warehouse, [("customer_dim", *customers), ("rental_fact", path, rows)])
+    return spark.read.parquet(path)
+
+
+def rental_category_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals, returns and late returns by store country, film category and quarter."""
+    s = {n: read_table(spark, root, n) for n in ["rental", "inventory", "film", "film_category", "category", "store", *GEO]}
+    countries = s["nation"].select(F.col("n_nationkey").alias("country_id"), F.col("n_name").alias("store_country"))
+    stores = (s["store"].select("store_id", "address_id").join(s["address"].select("address_id", "city_id"), "address_id", "left")
+              .join(s["city"].select("city_id", "country_id"), "city_id", "left").join(countries, "country_id", "left")
+              .select("store_id", "store_country"))
+    return wh.rental_category_report(s["rental"], s["inventory"], s["film"], s["film_category"], s["category"], stores)
+
+
+def _versions(prefix: str) -> str:
+    return f"{prefix}_version_number smallint, {prefix}_valid_from timestamp_ntz, {prefix}_valid_through timestamp_ntz"
+
+
+def _address(prefix: str) -> str:
+    return (f"{prefix}_address varchar(64), {prefix}_district varchar(20), {prefix}_postal_code varchar(10), "
+            f"{prefix}_phone_number varchar(20), {prefix}_city varchar(50), {prefix}_country varchar(50)")
+
+
+#: Columns, types and lengths of the dimension tables.
+DECLARED = {
+    "staff_dim": "staff_key bigint, staff_last_update timestamp_ntz, staff_first_name varchar(45), staff_last_name varchar(45), "
+                 f"staff_id bigint, staff_store_id bigint, {_versions('staff')}, staff_active varchar(3)",
+    "customer_dim": "customer_key bigint, customer_last_update timestamp_ntz, customer_id bigint, "
+                    "customer_first_name varchar(45), customer_last_name varchar(45), customer_email varchar(50), "
+                    f"customer_active varchar(3), customer_created date, {_address('customer')}, {_versions('customer')}",
+    "store_dim": f"store_key bigint, store_last_update timestamp_ntz, store_id bigint, {_address('store')}, "
+                 "store_manager_staff_id bigint, store_manager_first_name varchar(45), store_manager_last_name varchar(45), "
+                 + _versions("store"),
+    "film_dim": "film_key bigint, film_id bigint not null, film_last_update timestamp_ntz, film_title varchar(64) not null, "
+                "film_description string not null, film_release_year smallint not null, film_language varchar(20) not null, "
+                "film_original_language varchar(20) not null, film_rental_duration smallint, film_rental_rate decimal(4,2), "
+                "film_duration int, film_replacement_cost decimal(5,2), film_rating_code varchar(5), film_rating_text string, "
+                + ", ".join(f"{flag} string" for flag in wh.FILM_FLAGS),
+}
+NEVER_UPDATED = "1970-01-01 00:00:00"
+
+
+def declared_dimension_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four dimensions into tables of declared types.  Rows that break the
+    declaration go to ``<table>_quarantine`` with the rules they break.  All tables
+    are switched together; returns the row counts per table."""
+    warehouse = work_path(spark, root, "rental", "declared")
+    built = _dimensions({n: read_table(spark, root, n) for n in [*SOURCES, "nation"]})
+    written, report = [], []
+    for name, ddl in DECLARED.items():
+        schema = StructType.fromDDL(ddl)
+        checked = built[name].withColumn("broken_rules", wh.broken_rules(schema)).checkpoint()
+        good = conform(checked.where(F.size("broken_rules") == 0), schema, {name.replace("_dim", "_last_update"): NEVER_UPDATED})
+        path, loaded = write_version(good, warehouse, name)
+        bad_path, quarantined = write_version(checked.where(F.size("broken_rules") > 0), warehouse, f"{name}_quarantine")
+        written += [(name, path, loaded), (f"{name}_quarantine", bad_path, quarantined)]
+        report.append((name, checked.count(), loaded, quarantined))
+    register_versions(spark, warehouse, written)
+    return spark.createDataFrame(report, "table_name string, built_rows bigint, loaded_rows bigint, quarantined_rows bigint")
+
+
 def rental_extract_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the rental extract into the current rental table (latest version
     per rental_id) and publish the merged table as a new version."""
@@ -377,6 +471,50 @@ LEFT JOIN sto ON sto.store_id = i.store_id
   AND sto.store_valid_from <= r.rental_date AND r.rental_date < sto.store_valid_through
 """
 
+CUSTOMER_DIMENSION_UPDATE_SQL = "WITH initial AS (" + CUSTOMER_DIMENSION_LOAD_SQL + """),
+extract AS (
+  SELECT DISTINCT NULL::BIGINT AS customer_key, * EXCLUDE (customer_key)
+  FROM (""" + CUSTOMER_DIMENSION_LOAD_SQL.replace("FROM patron p", "FROM patron_change p") + """)
+), ordered AS (
+  SELECT *, row_number() OVER w AS r, first_value(greatest(customer_last_update, customer_valid_from)) OVER w AS begun,
+    {'a': customer_first_name, 'b': customer_last_name, 'c': customer_email, 'd': customer_active, 'e': customer_created,
+     'f': customer_address, 'g': customer_district, 'h': customer_postal_code, 'i': customer_phone_number,
+     'j': customer_city, 'k': customer_country} AS told
+  FROM (FROM initial UNION ALL FROM extract)
+  WINDOW w AS (PARTITION BY customer_id ORDER BY customer_key NULLS LAST, customer_last_update)
+), told AS (
+  SELECT *, lag(told) OVER (PARTITION BY customer_id ORDER BY r) AS told_before
+  FROM ordered WHERE r = 1 OR customer_last_update > begun
+), versions AS (
+  SELECT * REPLACE (CASE WHEN r = 1 THEN customer_valid_from ELSE customer_last_update END AS customer_valid_from,
+                    CAST(row_number() OVER (PARTITION BY customer_id ORDER BY r) AS SMALLINT) AS customer_version_number)
+  FROM told WHERE r = 1 OR told IS DISTINCT FROM told_before
+)
+SELECT * EXCLUDE (r, begun, told, told_before) REPLACE (
+  coalesce(customer_key, (SELECT count(*) FROM initial) + row_number() OVER (
+    PARTITION BY customer_key IS NULL ORDER BY customer_id, customer_version_number)) AS customer_key,
+  coalesce(lead(customer_valid_from) OVER (PARTITION BY customer_id ORDER BY r), customer_valid_through) AS customer_valid_through)
+FROM versions
+"""
+
+RENTAL_FACT_SCD2_UPDATE_SQL = RENTAL_FACT_LOAD_SQL.replace(CUSTOMER_DIMENSION_LOAD_SQL, CUSTOMER_DIMENSION_UPDATE_SQL)
+
+RENTAL_CATEGORY_REPORT_SQL = "WITH " + LATEST_RENTALS_SQL + """,
+shares AS (SELECT film_id, category_id, 1.0 / count(*) OVER (PARTITION BY film_id) AS weight
+           FROM (SELECT DISTINCT film_id, category_id FROM film_category))
+SELECT n.n_name AS store_country, c.name AS category_name,
+  CAST(year(r.rental_date) AS INTEGER) AS rental_year, CAST(quarter(r.rental_date) AS INTEGER) AS rental_quarter,
+  sum(coalesce(weight, 1.0)) AS rentals,
+  sum(CASE WHEN r.return_date IS NULL THEN 0.0 ELSE coalesce(weight, 1.0) END) AS returns,
+  sum(CASE WHEN r.return_date > r.rental_date + to_hours(24 * CAST(f.rental_duration AS INTEGER)) THEN coalesce(weight, 1.0) ELSE 0.0 END)
+    AS late_returns
+FROM latest r LEFT JOIN inventory i USING (inventory_id) LEFT JOIN film f ON f.film_id = i.film_id
+LEFT JOIN shares h ON h.film_id = i.film_id LEFT JOIN category c ON c.category_id = h.category_id
+LEFT JOIN store s ON s.store_id = i.store_id LEFT JOIN address a ON a.address_id = s.address_id
+LEFT JOIN city t ON t.city_id = a.city_id LEFT JOIN nation n ON n.n_nationkey = t.country_id
+GROUP BY ALL
+"""
+
 FILM_CATEGORY_BRIDGE_SQL = """
 WITH pairs AS (SELECT DISTINCT film_id, category_id FROM film_category)
 SELECT film_id, category_id, 1.0 / count(*) OVER (PARTITION BY film_id) AS weight FROM pairs

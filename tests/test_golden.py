@@ -4,6 +4,7 @@ generated tables do not reach."""
 import math
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +61,6 @@ def test_quantiles_outliers_and_cap(spark):
 
 
 def test_grouped_quantiles_match_numpy_on_a_hot_group(spark):
-    import numpy as np
     rows = [("hot", float(v)) for v in np.random.default_rng(3).normal(size=5000)]
     rows += [("cold", float(v)) for v in (5.0, 1.0, 3.0)] + [("one", 7.0), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double").repartition(7)
@@ -178,3 +178,22 @@ def test_film_dimension_category_rows(spark):
     assert dim[0].film_language == "English" and dim[0].film_original_language == "Not Applicable"
     assert dim[0].film_rating_text == "Parents Strongly Cautioned" and dim[0].film_has_trailers == "YES"
     assert dim[2].film_in_category_scifi == "YES" and dim[2].film_in_category_action == "NO"
+
+
+def test_quantiles_of_few_values_and_hot_groups(spark):
+    rng = np.random.default_rng(3)
+    values = {None: rng.integers(0, 10, 4000).astype(float), "few": np.array([2.0, 2.0, 7.0]), "wide": rng.normal(size=500)}
+    rows = [(g, float(v)) for g, vs in values.items() for v in vs] + [("few", None), ("few", float("nan")), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.1, 0.5, 0.99, 1.0]
+    got = {r.g: r for r in pr.exact_quantiles(df, ["g"], "x", probs, ranges=5).collect()}
+    assert set(got) == set(values)
+    for g, vs in values.items():
+        assert got[g].n == len(vs) and [got[g][f"q{i}"] for i in range(5)] == pytest.approx(np.quantile(vs, probs))
+
+
+def test_description_of_an_empty_column(spark):
+    df = spark.createDataFrame([(1.0, None), (3.0, None)], "a double, b double")
+    got = {r.column_name: r for r in pr.describe(df, ["a", "b"]).collect()}
+    assert (got["a"]["count"], got["a"].p50, got["b"]["count"], got["b"].p50) == (2, 2.0, 0, None)
+    assert {r.column_name for r in pr.describe(df.limit(0), ["a", "b"]).collect()} == {"a", "b"}

@@ -7,6 +7,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import warehouse as wh
 from tessera.plans import listing, modelling, rental, sales
@@ -91,3 +92,45 @@ def _miles(lat, lon, lats, lons):
     a, b, c, d = map(np.radians, (lat, lon, lats.astype(float), lons.astype(float)))
     h = np.sin((c - a) / 2) ** 2 + np.cos(a) * np.cos(c) * np.sin((d - b) / 2) ** 2
     return 2 * 3958.8 * np.arcsin(np.sqrt(h))
+
+
+def test_customer_versions_of_a_repeated_extract(spark, tables):
+    first = rental.customer_dimension_update(spark, tables)
+    again = rental.customer_dimension_update(spark, tables)
+    assert first.where("customer_version_number > 1").count() > 0
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    keys = [r.customer_key for r in again.select("customer_key").collect()]
+    assert sorted(keys) == list(range(1, len(keys) + 1))
+    current = read_published(spark, rental._warehouse_root(spark, tables), "customer_dim")
+    assert current.exceptAll(again).isEmpty() and current.count() == len(keys)
+
+
+def test_rentals_take_the_customer_version_of_their_date(spark, tables):
+    loaded = {r.rental_id: r for r in rental.rental_fact_load(spark, tables).collect()}
+    updated = {r.rental_id: r for r in rental.rental_fact_scd2_update(spark, tables).collect()}
+    assert loaded.keys() == updated.keys() and loaded != updated
+    versions = {(r.table_name, r.published_at) for r in current_versions(spark, rental._warehouse_root(spark, tables)).collect()}
+    assert len({at for name, at in versions if name in ("customer_dim", "rental_fact")}) == 1
+    changed = {r.customer_id for r in spark.read.parquet(f"{tables}/patron_change.parquet").collect()}
+    for r in wh.latest_rentals(spark.read.parquet(f"{tables}/rental.parquet")).collect():
+        if r.customer_id not in changed:
+            assert loaded[r.rental_id] == updated[r.rental_id]
+    again = {r.rental_id: r for r in rental.rental_fact_scd2_update(spark, tables).collect()}
+    assert again == updated
+
+
+def test_rows_that_break_the_declaration_are_set_aside(spark, sf0001):
+    tables = shutil.copytree(sf0001, os.path.join(tempfile.mkdtemp(prefix="run-"), "tables"), ignore=shutil.ignore_patterns("staff.parquet"))
+    staff = spark.read.parquet(f"{sf0001}/staff.parquet")
+    # A made-up name that is longer than declared.
+    name = F.when(F.col("staff_id") == 1, F.repeat(F.lit("x"), F.lit(46))).otherwise(F.col("first_name"))
+    staff.withColumn("first_name", name).write.parquet(f"{tables}/staff.parquet")
+    report = {r.table_name: r for r in rental.declared_dimension_load(spark, tables).collect()}
+    assert set(report) == set(rental.DECLARED)
+    assert all(r.loaded_rows + r.quarantined_rows == r.built_rows > 0 for r in report.values())
+    assert report["staff_dim"].quarantined_rows == 1
+    warehouse = rental.work_path(spark, tables, "rental", "declared")
+    bad = read_published(spark, warehouse, "staff_dim_quarantine").first()
+    assert (bad.staff_id, bad.broken_rules) == (1, ["staff_first_name is longer than 45"])
+    good = read_published(spark, warehouse, "staff_dim")
+    assert good.columns == wh.staff_dim(staff).columns
