@@ -1,7 +1,9 @@
 """Exact k-nearest-neighbour join on the sphere.
 
-Points become 3-D unit vectors and are bucketed into cubes of side r (chord
-length).  Each query looks only at the 27 cubes around its own, and is settled
+Rows at equal coordinates are one spot: a spot is searched once, and offers no more
+than the lowest ids that any result could hold.  Spots become 3-D unit vectors and are
+bucketed into cubes of side r (chord length), small enough at first that no cube is
+crowded.  Each query looks only at the 27 cubes around its own, and is settled
 once at least k candidates lie within chord distance r: the true k nearest are
 then all among them, because chord and great-circle distance order points the
 same way.  Unsettled queries retry with a larger r (fourfold by default), so
@@ -29,61 +31,70 @@ def _cells(r: float):
     return [F.floor(F.col(c) / F.lit(r)).cast("long") for c in ("_x", "_y", "_z")]
 
 
+def _start_radius(points: DataFrame, miles: float, growth: float, crowd: int) -> float:
+    """The radius, at most ``miles``, whose fullest cube holds up to ``crowd`` points."""
+    r = miles / EARTH_RADIUS_MILES
+    while r > 1e-9:
+        cell = [F.floor(F.col(c) / F.lit(r)).alias(c) for c in ("_px", "_py", "_pz")]
+        fullest = points.groupBy(*cell).count().agg(F.max("count")).first()[0] or 0
+        if fullest <= crowd:
+            break
+        r /= growth
+    return r
+
+
 def knn_join(queries: DataFrame, points: DataFrame, k: int = 10, query_id: str = "row_id",
              point_id: str = "row_id", lat: str = "latitude", lon: str = "longitude",
-             exclude_self: bool = True, start_miles: float = 0.5, growth: float = 4.0) -> DataFrame:
+             exclude_self: bool = True, start_miles: float = 0.5, growth: float = 4.0, crowd: int = 1000) -> DataFrame:
     """For each query row, its k nearest points by great-circle distance.
 
     Output: query_id (as ``row_id``), rank 1..k, neighbour_id, distance_miles.
     Ties are broken by neighbour id.  With ``exclude_self`` a point never
     neighbours the query row with the same id (another row at the same spot
     may).  Rows with a null coordinate take no part."""
-    q = _unit(queries.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-              .select(F.col(query_id).alias("_qid"), F.col(lat).alias("_qlat"), F.col(lon).alias("_qlon")),
-              "_qlat", "_qlon")
-    p = _unit(points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-              .select(F.col(point_id).alias("_pid"), F.col(lat).alias("_plat"), F.col(lon).alias("_plon")),
-              "_plat", "_plon").select("_pid", "_plat", "_plon",
-                                       F.col("_x").alias("_px"), F.col("_y").alias("_py"), F.col("_z").alias("_pz"))
-    r = start_miles / EARTH_RADIUS_MILES
-    pending = q
-    settled = []
+    near = k + 1 if exclude_self else k  # the row itself may be among them
+    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
+    rows = queries.where(located).select(F.col(query_id).alias("row_id"), F.col(lat).alias("_qlat"), F.col(lon).alias("_qlon"))
+    spot = Window.partitionBy("_plat", "_plon").orderBy("_pid")
+    p = (points.where(located).select(F.col(point_id).alias("_pid"), F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
+         .withColumn("_nth", F.row_number().over(spot)).where(F.col("_nth") <= near))
+    p = _unit(p, "_plat", "_plon").select("_pid", "_plat", "_plon", F.col("_x").alias("_px"), F.col("_y").alias("_py"),
+                                          F.col("_z").alias("_pz")).checkpoint()
+    pending = _unit(rows.select("_qlat", "_qlon").distinct(), "_qlat", "_qlon")
+    r = _start_radius(p, start_miles, growth, max(crowd, near))
+    settled = None
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _OFFSETS])
     while True:
         final = r >= 2.0
-        qc = pending.select("_qid", "_qlat", "_qlon", "_x", "_y", "_z",
-                            F.explode(offsets).alias("_o"), *[c.alias(f"_c{i}") for i, c in enumerate(_cells(r))])
-        qc = qc.select("_qid", "_qlat", "_qlon", "_x", "_y", "_z",
-                       *[(F.col(f"_c{i}") + F.col("_o")[i]).alias(f"_c{i}") for i in range(3)])
+        qc = pending.select("*", F.explode(offsets).alias("_o"), *[c.alias(f"_c{i}") for i, c in enumerate(_cells(r))])
+        qc = qc.select("_qlat", "_qlon", "_x", "_y", "_z", *[(F.col(f"_c{i}") + F.col("_o")[i]).alias(f"_c{i}") for i in range(3)])
         pc = p.select("*", *[F.floor(F.col(c) / F.lit(r)).cast("long").alias(f"_c{i}")
                              for i, c in enumerate(("_px", "_py", "_pz"))])
         cand = qc.join(pc, ["_c0", "_c1", "_c2"])
-        if exclude_self:
-            cand = cand.where(F.col("_qid") != F.col("_pid"))
         chord = F.sqrt(F.pow(F.col("_x") - F.col("_px"), 2) + F.pow(F.col("_y") - F.col("_py"), 2)
                        + F.pow(F.col("_z") - F.col("_pz"), 2))
         if not final:
             cand = cand.where(chord <= F.lit(r))
         cand = cand.withColumn("distance_miles", haversine("_qlat", "_qlon", "_plat", "_plon"))
-        w = Window.partitionBy("_qid")
+        w = Window.partitionBy("_qlat", "_qlon")
         ranked = (cand.withColumn("_n", F.count(F.lit(1)).over(w))
-                      .withColumn("rank", F.row_number().over(w.orderBy("distance_miles", "_pid")))
-                      .where(F.col("rank") <= k))
+                      .withColumn("_rank", F.row_number().over(w.orderBy("distance_miles", "_pid")))
+                      .where(F.col("_rank") <= near))
         if not final:
-            ranked = ranked.where(F.col("_n") >= k)
-        done = ranked.select(F.col("_qid").alias("row_id"), F.col("rank").cast("int"),
-                             F.col("_pid").alias("neighbour_id"), "distance_miles").checkpoint()
-        settled.append(done)
+            ranked = ranked.where(F.col("_n") >= near)
+        done = ranked.select("_qlat", "_qlon", F.col("_pid").alias("neighbour_id"), "distance_miles").checkpoint()
+        settled = done if settled is None else settled.unionByName(done)
         if final:
             break
-        pending = pending.join(done.select(F.col("row_id").alias("_qid")).distinct(), "_qid", "left_anti").checkpoint()
+        pending = pending.join(done.select("_qlat", "_qlon").distinct(), ["_qlat", "_qlon"], "left_anti").checkpoint()
         if pending.isEmpty():
             break
         r = min(r * growth, 2.0)
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    found = rows.join(settled, ["_qlat", "_qlon"])
+    if exclude_self:
+        found = found.where(F.col("row_id") != F.col("neighbour_id"))
+    rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance_miles", "neighbour_id"))
+    return found.select("row_id", rank.alias("rank"), "neighbour_id", "distance_miles").where(F.col("rank") <= k)
 
 
 def neighbour_summary(pairs: DataFrame, points: DataFrame, cols: list[str], point_id: str = "row_id") -> DataFrame:

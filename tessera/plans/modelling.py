@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tessera.operators import models as md
 from tessera.operators.spatial import knn_join, neighbour_summary
 from tessera.plans.listing import cleaned_listings
 from tessera.session import work_path
-from tessera.sources.publish import current_path, new_version_path, register_version
+from tessera.sources.publish import current_path, new_version_path, publish_version, register_version
 from tessera.sources.tables import read_table
 
 DOC_FEATURES = ["n_chars", "words", "lines"]
@@ -76,30 +77,35 @@ def weighted_tree_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _predict_int(model, rows.where(F.col("split") == "test")).select("doc_id", "quality", "prediction")
 
 
-def pruning_sweep(spark: SparkSession, root: str, max_depth: int = 8, min_leaf: int = 5) -> DataFrame:
-    """Cost-complexity pruning path of the quality tree with train and test
-    accuracy per alpha; ``best`` marks the most accurate pruned tree on the
-    selection (test) rows, the simplest on ties."""
+def _selection_split(spark: SparkSession, root: str) -> DataFrame:
+    """The quality split with a quarter of its training rows kept apart to choose a
+    tree: ``split`` is fit, selection or test."""
     rows = _quality_split(spark, root)
-    train = rows.where(F.col("split") == "train")
-    model = md.fit_tree_classifier(train, DOC_FEATURES, "quality", max_depth, min_leaf)
-    nodes = md.tree_nodes(model, new_version_path(work_path(spark, root, "models"), "quality_tree"))
-    children = {n.left for n in nodes.values()} | {n.right for n in nodes.values()}
-    root_id = next(i for i in nodes if i not in children)
-    path = md.pruning_path(nodes, root_id)
-    scored = rows.select("split", "quality", *[
-        md.tree_expression(nodes, DOC_FEATURES, pruned, root_id).alias(f"p{i}") for i, (_, pruned, _) in enumerate(path)])
-    acc = scored.groupBy("split").agg(*[F.avg((F.col(f"p{i}") == F.col("quality")).cast("double")).alias(f"a{i}")
-                                        for i in range(len(path))]).collect()
-    by_split = {r["split"]: r for r in acc}
-    out = []
-    for i, (alpha, _, leaves) in enumerate(path):
-        out.append((i, float(alpha), leaves, by_split.get("train", {})[f"a{i}"] if "train" in by_split else None,
-                    by_split["test"][f"a{i}"] if "test" in by_split else None))
-    best = max(out, key=lambda r: ((r[4] or 0), -r[2]))[0] if out else None
-    return spark.createDataFrame(
-        [(*r, r[0] == best) for r in out],
-        "step int, alpha double, leaves int, train_accuracy double, test_accuracy double, best boolean")
+    again = fe.split_stratified(rows.where("split = 'train'"), "doc_id", "quality", 0.25, 42)
+    return (again.withColumn("split", F.when(F.col("split") == "test", "selection").otherwise("fit"))
+            .unionByName(rows.where("split = 'test'")).checkpoint())
+
+
+def _pruned_trees(spark: SparkSession, root: str, alphas: Sequence[float] | None, max_depth: int, min_leaf: int) -> DataFrame:
+    rows = _selection_split(spark, root)
+    fit, selection, test = (rows.where(F.col("split") == name) for name in ("fit", "selection", "test"))
+    models = work_path(spark, root, "models")
+    model = md.fit_tree_classifier(fit, DOC_FEATURES, "quality", max_depth, min_leaf)
+    nodes = md.tree_nodes(model, new_version_path(models, "quality_tree"))
+    report, chosen = md.choose_pruning(nodes, DOC_FEATURES, "quality", fit, selection, test, alphas)
+    publish_version(chosen, models, "pruned_quality_tree")
+    return report
+
+
+def alpha_pruned_tree(spark: SparkSession, root: str, alphas: Sequence[float] = (0.0, 0.00206486, 1.0)) -> DataFrame:
+    """Prune the quality tree at each alpha, choose one on rows that neither grew nor
+    test the tree, and save it as a node table."""
+    return _pruned_trees(spark, root, alphas, 4, 30)
+
+
+def pruning_sweep(spark: SparkSession, root: str, max_depth: int = 8, min_leaf: int = 5) -> DataFrame:
+    """As :func:`alpha_pruned_tree`, for every alpha at which a larger quality tree changes."""
+    return _pruned_trees(spark, root, None, max_depth, min_leaf)
 
 
 def tree_rules(spark: SparkSession, root: str) -> DataFrame:

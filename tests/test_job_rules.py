@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import clustering as cl
 from tessera.operators import models as md
 from tessera.plans import documents, listing, modelling, vectors
+from tessera.sources.publish import read_published
 from tests.conftest import data_dir
 
 ROOT = None
@@ -136,3 +137,21 @@ def test_listing_features_split_and_clean(spark, root):
     clean = listing.clean_listings(spark, root)
     assert clean.count() == clean.select("row_id").distinct().count()
     assert clean.where(F.col("unformattedPrice") <= 15000).count() == 0
+
+
+def test_pruned_trees_are_chosen_on_selection_rows(spark, sf001):
+    rows = modelling.alpha_pruned_tree(spark, sf001).orderBy("alpha").collect()
+    assert [r.alpha for r in rows] == [0.0, 0.00206486, 1.0] and rows[0].leaves <= 16 and rows[-1].leaves == 1
+    for less, more in zip(rows, rows[1:]):
+        assert less.leaves >= more.leaves and less.fit_accuracy >= more.fit_accuracy
+    best = max(rows, key=lambda r: (r.selection_accuracy, r.alpha))
+    assert [r.alpha for r in rows if r.chosen] == [best.alpha]
+    split = modelling._selection_split(spark, sf001)
+    sizes = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    assert sizes["selection"] == pytest.approx(0.25 * (sizes["fit"] + sizes["selection"]), abs=2)
+    saved = read_published(spark, modelling.work_path(spark, sf001, "models"), "pruned_quality_tree")
+    assert saved.where("feature is null").count() == best.leaves
+    majority = split.where("split = 'fit'").groupBy("quality").count().orderBy("count").collect()[-1]
+    assert rows[-1].fit_accuracy == pytest.approx(majority["count"] / sizes["fit"])
+    sweep = modelling.pruning_sweep(spark, sf001).orderBy("alpha").collect()
+    assert sweep[0].leaves > sweep[-1].leaves == 1 and sum(r.chosen for r in sweep) == 1

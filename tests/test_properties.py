@@ -226,3 +226,16 @@ def test_iterative_imputation_keeps_observed_and_beats_mean(spark):
     err_model = np.mean([abs(out[i].imp_b - b[i]) for i in miss])
     err_mean = np.mean([abs(np.mean([r[2] for r in rows if r[2] is not None]) - b[i]) for i in miss])
     assert err_model < err_mean / 3
+
+
+def test_neighbours_of_many_rows_at_one_spot(spark):
+    rng = np.random.default_rng(5)
+    pts = [(i, 40.0, -75.0) for i in range(3000)] + [(3000 + i, 40.0 + float(rng.uniform(0, 1e-4)), -75.0) for i in range(30)]
+    df = spark.createDataFrame(pts, "row_id long, latitude double, longitude double")
+    got = {}
+    for r in knn_join(df, df, k=4, crowd=20).collect():
+        got.setdefault(r.row_id, []).append((r.rank, r.neighbour_id))
+    for q in (pts[0], pts[3], pts[2999], pts[3000], pts[3029]):
+        near = sorted((_hav(q[1:], p[1:]), p[0]) for p in pts if p[0] != q[0])[:4]
+        assert sorted(got[q[0]]) == [(i + 1, p) for i, (_, p) in enumerate(near)]
+    assert len(got) == len(pts)

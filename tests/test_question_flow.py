@@ -7,6 +7,7 @@ import numpy as np
 from tessera.operators import assistant as qa
 from tessera.operators import retrieval as rt
 from tessera.operators.documents import cleaning_report, load_pages
+from tessera.plans import assistant
 from tessera.sources.collections import append_to_collection, read_collection
 
 
@@ -82,3 +83,22 @@ def test_few_questions_leave_the_corpus_in_place(spark):
     rounded = [sorted((r.qid, r.rank, r.cid, round(r.similarity, 9)) for r in hits.collect()) for hits in (sent, blocks)]
     assert rounded[0] == rounded[1] and len(rounded[0]) == 48
     assert rt.vector_top_k(questions.limit(0), corpus, 4, "id", "id").isEmpty()
+
+
+def test_every_user_turn_goes_through_the_flow(spark, tmp_path):
+    # Turns and passages are made up for the test.
+    turns = [(1, 0, "user", "What do red foxes eat?\nfood of red foxes"), (1, 1, "assistant", "Red foxes eat mice."),
+             (1, 2, "user", "Latest news on the red planet"), (1, 3, "assistant", "Nothing."),
+             (2, 0, "user", "Good morning"), (3, 0, "user", None), (4, 0, "user", "How?"), (4, 0, "user", "How?")]
+    passages = [(1, "Red foxes eat mice and berries"), (2, "Ships sail over the sea"), (10, "Web result"), (12, None)]
+    spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").write.parquet(f"{tmp_path}/conversations.parquet")
+    spark.createDataFrame(passages, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = {(r.conv_id, r.turn): r for r in assistant.question_answer_batch(spark, str(tmp_path), hits_per_variant=1).collect()}
+    assert set(rows) == {(1, 0), (1, 2), (2, 0), (3, 0), (4, 0)}
+    foxes, news, greeting, unclear = rows[1, 0], rows[1, 2], rows[2, 0], rows[4, 0]
+    assert (foxes.route, foxes.variants, foxes.hits, foxes.kept, foxes.verdict) == ("vectorstore", 2, 1, 1, "pass")
+    assert foxes.prompt.endswith("Context:\nRed foxes eat mice and berries") and foxes.answer_verdict == "useful"
+    assert (news.route, news.hits, news.verdict, news.answer_verdict) == ("web_search", 0, "fail", "not supported")
+    assert "Ships sail" in news.prompt
+    assert (greeting.route, greeting.verdict, greeting.answer_verdict) == ("chitchat", None, None)
+    assert unclear.verdict == "fail" and unclear.prompt.endswith("Web result")
