@@ -197,3 +197,9 @@ def test_description_of_an_empty_column(spark):
     got = {r.column_name: r for r in pr.describe(df, ["a", "b"]).collect()}
     assert (got["a"]["count"], got["a"].p50, got["b"]["count"], got["b"].p50) == (2, 2.0, 0, None)
     assert {r.column_name for r in pr.describe(df.limit(0), ["a", "b"]).collect()} == {"a", "b"}
+
+
+def test_profile_of_columns(spark):
+    df = spark.createDataFrame([(1, "a"), (3, None), (3, "b"), (None, "b")], "n int, t string")
+    got = {r.column_name: tuple(r)[1:] for r in pr.profile_columns(df).collect()}
+    assert got == {"n": ("int", 4, 1, 2, 1.0, 3.0, pytest.approx(7 / 3)), "t": ("string", 4, 1, 2, None, None, None)}
