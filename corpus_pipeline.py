@@ -32,10 +32,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages that several documents share; documents with nothing else go."""
-    cut = repeats.remove_repeats(docs, whole_characters=True)
+    """Cut passages of over 50 words, or of 400 bytes, that occur more than once; documents without other words go."""
+    cut = repeats.remove_repeats(docs, whole_characters=True, words=51)
     text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    return (cut.where("size(removed) = 0 or octet_length(kept) > 0").withColumn("text", text)
+    return (cut.where((F.size("removed") == 0) | F.col("kept").cast("string").rlike(r"[\p{L}\p{N}]")).withColumn("text", text)
             .withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 

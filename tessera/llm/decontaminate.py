@@ -29,15 +29,11 @@ _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-case words of all texts, and where each text's words begin.
+def letter_bytes(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters and digits.
 
-    Words are runs of letters and digits; ASCII signs, no-break spaces, quotation marks
-    and other general punctuation divide them.
+    ASCII signs, no-break spaces, quotation marks and other general punctuation do not.
     """
-    data, offsets = joined_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     word = _IS_WORD[data]
     following = np.append(data[1:], 0)
     wide = np.flatnonzero((data == 0xE2) & (following >> 1 == 0x40))  # U+2000 to U+207F
@@ -45,6 +41,15 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         word[np.minimum(wide + k, len(data) - 1)] = False
     narrow = np.flatnonzero((data == 0xC2) & ~np.isin(following, (0xAA, 0xB5, 0xBA)))  # U+0080 to U+00BF but for letters
     word[narrow], word[np.minimum(narrow + 1, len(data) - 1)] = False, False
+    return word
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-case words (runs of letters and digits) of all texts, and where each text's words begin."""
+    data, offsets = joined_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    word = letter_bytes(data)
     first = word.copy()
     first[1:] &= ~word[:-1]
     inner = offsets[1:-1][offsets[1:-1] < len(data)]

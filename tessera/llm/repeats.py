@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.passages import repeated_passages
 from tessera.llm.rolling import SliceHash, byte_slices, joined_bytes
 from tessera.llm.shipping import share_code
 from tessera.llm.tables import row_and, written
@@ -256,12 +257,13 @@ def _remove(whole_characters: bool):
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
-                   whole_characters: bool = False, max_group: int = MAX_GROUP) -> DataFrame:
+                   whole_characters: bool = False, max_group: int = MAX_GROUP, words: int | None = None) -> DataFrame:
     """Take out each byte covered by a string of `length` bytes that also starts elsewhere.
 
     Texts count as UTF-8, matches never cross texts, and all strings are judged on
-    the input.  Returns the columns of `docs` (its own `kept` and `removed` are
-    replaced) with
+    the input.  With `words`, passages of so many words that also start elsewhere go
+    as well, however few bytes they have.  Returns the columns of `docs` (its own
+    `kept` and `removed` are replaced) with
 
     * ``kept``: the remaining bytes as binary; with ``whole_characters`` only
       characters that are covered in full go, so the rest is valid UTF-8;
@@ -295,8 +297,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counted = _without_index(spans.where("large"), length)
 
     marks = (found.join(indexed.unionByName(counted).unionByName(alone), ["anchor", "content"])
-             .select("doc", F.struct((F.col("begin") + F.col("low")).alias("from"), (F.col("begin") + F.col("high")).alias("to")).alias("mark"))
-             .groupBy("doc").agg(F.collect_set("mark").alias("marks")))
+             .select("doc", F.struct((F.col("begin") + F.col("low")).alias("from"), (F.col("begin") + F.col("high")).alias("to")).alias("mark")))
+    if words:
+        marks = marks.unionByName(repeated_passages(rows, words))
+    marks = marks.groupBy("doc").agg(F.collect_set("mark").alias("marks"))
     done = (rows.join(marks, "doc", "left").select("row", "text", "marks")
             .mapInArrow(_remove(whole_characters), row_and(rows, "text string, kept binary, removed array<struct<`from`:long,`to`:long>>")))
     return done.select(*(F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in columns), "kept", "removed")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,23 @@ def test_repeats_equal_brute_force(spark, max_group):
     assert [bytes(row.kept) for row in sorted(got, key=lambda r: r.doc_id)] == want
 
 
+def test_repeated_passages_of_words_equal_brute_force(spark):
+    rng, words = random.Random(4), 6
+    shared = [" ".join(rng.choice(["a", "né", "it's", "c-d"]) for _ in range(n)) for n in (6, 5, 15, 30)]
+    texts = [" ".join(rng.choice([rng.choice(shared), f"x{rng.randrange(10 ** 6)}", "“,", "\u00a0\n"]) for _ in range(rng.randrange(9)))
+             for _ in range(60)] + [None, "", "b " * 40, shared[3], shared[3]]
+    raw = [(text or "").encode() for text in texts]
+    passages = []
+    for k, text in enumerate(texts):
+        found = [(len(text[:m.start()].encode()), len(text[:m.end()].encode())) for m in re.finditer(r"\w(?:\S*\w)?", text or "")]
+        passages += [(k, low, high) for (low, _), (_, high) in zip(found, found[words - 1:])]
+    seen, gone = Counter(raw[k][a:b] for k, a, b in passages), [np.zeros(len(x), bool) for x in raw]
+    for k, a, b in passages:
+        gone[k][a:b] |= seen[raw[k][a:b]] > 1
+    got = repeats.remove_repeats(table(spark, texts), words=words).collect()
+    assert [bytes(row.kept) for row in sorted(got, key=lambda r: r.doc_id)] == [bytes(np.frombuffer(x, np.uint8)[~g]) for x, g in zip(raw, gone)]
+
+
 def test_similar_documents_are_linked(spark):
     line = " ".join(f"w{k}" for k in range(300))
     got = {r.doc_id: r for r in simhash.near_duplicates(table(spark, [line, line.upper(), "other words here now", None, " ", line])).collect()}

@@ -77,6 +77,12 @@ def test_quality_on_documents_it_has_not_seen(spark):
     assert good > 0.9 and bad < 0.4
 
 
+def test_pipeline_cuts_shared_passages_of_over_50_words(spark):
+    long, short = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("l", 51), ("s", 50)))
+    docs = spark.createDataFrame([(k, f"a{k} {long} b{k} {short} c{k}", 0) for k in range(2)] + [(2, f"{long}.", 0)], "doc_id long, text string, n_chars long")
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()} == {(k, f"a{k}  b{k} {short} c{k}") for k in range(2)}
+
+
 def test_pipeline_stages_keep_their_promises(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
