@@ -83,6 +83,14 @@ def test_pipeline_cuts_shared_passages_of_over_50_words(spark):
     assert {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()} == {(k, f"a{k}  b{k} {short} c{k}") for k in range(2)}
 
 
+def test_pipeline_drops_benchmark_passages_from_documents_without_id(spark, tmp_path):
+    item = " ".join(f"word{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(None, f"a {item}"), (None, "clean"), (1, item), (2, "clean")], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, left), key=str) == [(2, "clean"), (None, "clean")]
+
+
 def test_pipeline_stages_keep_their_promises(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
