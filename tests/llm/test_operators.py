@@ -1,6 +1,7 @@
 """Operators on small made-up rows, against brute force, public libraries and round trips."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -118,6 +119,21 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_overlaps(docs, items).collect()} == {(0, 7), (1, 7)}
 
 
+def test_short_benchmark_items_are_found_with_any_allowed_words_replaced(spark):
+    items, texts = [], []
+    for n in range(1, 14):
+        words = [f"item{n}word{k}" for k in range(n)]
+        items.append((n, " ".join(words)))
+        for changed in range(4):
+            for places in itertools.combinations(range(n), changed):
+                text = " ".join("x" if k in places else word for k, word in enumerate(words))
+                texts.append((n, changed <= (n // 5 if n >= 8 else 0), f"before {text} after"))
+    items += [(20, "猫が好きな人は、多い。"), (21, "แมวชอบปลา")]
+    texts += [(20, True, "私の町では猫が好きな人は多いと思う"), (20, False, "犬が好きな犬は多い"), (21, True, "ที่บ้านแมวชอบปลามาก")]
+    found = decontaminate.benchmark_overlaps(table(spark, [text for *_, text in texts]), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, item) for k, (item, held, _) in enumerate(texts) if held}
+
+
 def test_archives_round_trip(spark, tmp_path):
     begin = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     pages = [None, "", "é" * 700, "é" * 700, "x" * 999 + begin * 3, "ab", "ab"]
