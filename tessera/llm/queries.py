@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, chat, decontaminate, html_text, quality, repeats, simhash, token_count, vector_search, warc
+from tessera.llm import (byte_bpe, chat, decontaminate, html_text, lexical_search, merkle, quality, repeats, secrets, simhash, token_count,
+                         vector_search, warc)
 from tessera.session import shared_root
 
+#: What a document's leaf in the manifest vouches for.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -105,3 +109,30 @@ def token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = Non
     counted = token_count.count_tokens(docs, tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
                           (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical_search.top_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 50)
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: counts of the sure kinds, and the places of all."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    sure = [kind.name for kind in secrets.SURE]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(name: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
+    return found.select("doc_id", *map(count, sure), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(sure))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Build the manifest of documents and check the leaf that each row claims (``claimed``) against its root."""
+    proven = merkle.prove(docs, MANIFEST_COLUMNS, keep=["claimed"])
+    siblings = F.array_join(F.transform("proof", lambda run: F.concat(run["left"], run["right"])), "")
+    checked = proven.withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": merkle.fold(F.col("claimed"), F.col("proof"))})
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
