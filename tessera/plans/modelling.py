@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators import evaluation as ev
 from tessera.operators import features as fe
 from tessera.operators import models as md
+from tessera.operators.forests import random_search
 from tessera.operators.spatial import knn_join, neighbour_summary
 from tessera.plans.listing import cleaned_listings
 from tessera.session import work_path
@@ -181,7 +182,7 @@ def forest_random_search(spark: SparkSession, root: str, n_iter: int = 30, folds
     five-fold cross-validated MSE."""
     rows = _labelled(document_rows(spark, root), "toxic").select(
         *DOC_FEATURES, F.col("toxic").cast("double").alias("toxic"))
-    return md.random_search(rows.checkpoint(), DOC_FEATURES, "toxic", n_iter=n_iter, folds=folds)
+    return random_search(rows.checkpoint(), DOC_FEATURES, "toxic", n_iter=n_iter, folds=folds)
 
 
 # -------------------------------------------------------------- listings ----

@@ -17,7 +17,15 @@ from tessera.sources.publish import current_versions, read_published
 @pytest.fixture
 def tables(sf0001):
     """A copy of the source tables whose warehouse is still empty."""
-    return shutil.copytree(sf0001, os.path.join(tempfile.mkdtemp(prefix="run-"), "tables"))
+    return copy_of(sf0001)
+
+
+def copy_of(folder, without=()):
+    """A copy that can be written to, also where the original can't."""
+    target = tempfile.mkdtemp(prefix="run-")
+    for name in set(os.listdir(folder)) - set(without):
+        shutil.copyfile(os.path.join(folder, name), os.path.join(target, name))
+    return target
 
 
 def test_rental_warehouse_is_switched_as_a_whole(spark, tables, monkeypatch):
@@ -120,7 +128,7 @@ def test_rentals_take_the_customer_version_of_their_date(spark, tables):
 
 
 def test_rows_that_break_the_declaration_are_set_aside(spark, sf0001):
-    tables = shutil.copytree(sf0001, os.path.join(tempfile.mkdtemp(prefix="run-"), "tables"), ignore=shutil.ignore_patterns("staff.parquet"))
+    tables = copy_of(sf0001, without=["staff.parquet"])
     staff = spark.read.parquet(f"{sf0001}/staff.parquet")
     # A made-up name that is longer than declared.
     name = F.when(F.col("staff_id") == 1, F.repeat(F.lit("x"), F.lit(46))).otherwise(F.col("first_name"))
