@@ -27,6 +27,8 @@ from tessera.llm.shipping import share_code
 from tessera.llm.tables import row_and
 
 CACHED_PIECES = 150_000
+#: Longer pieces are rare and merged each time, which bounds the memory of the others.
+CACHED_LENGTH = 64
 
 # States: what the characters so far have begun.
 FRESH, LETTERS, DIGITS, SIGNS, SPACE, BLANKS, ONE_MORE, TWO_MORE = range(8)
@@ -118,22 +120,44 @@ def piece_starts(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins[kind, state] | (kind == END))
 
 
+def _read_ranks(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
+class TokenBytes:
+    """What each token stands for, side by side in one array."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        self.sizes = np.array([len(token) for token in tokens])
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+
+    def ends(self, ids: bytes) -> np.ndarray:
+        """Where each of some packed tokens ends in its text."""
+        return np.cumsum(self.sizes[np.frombuffer(ids, "<u4")])
+
+    def text(self, ids: bytes, ends: np.ndarray) -> bytes:
+        """The bytes that packed tokens with known ends stand for."""
+        size = np.diff(ends, prepend=0)
+        shift = self.begins[np.frombuffer(ids, "<u4")] - (ends - size)
+        return self.bytes[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, size)].tobytes()
+
+
 class Vocabulary(dict):
     """Token ids of pieces, packed as little-endian 32-bit integers and merged when first asked for."""
 
     def __init__(self, ranks: bytes):
         super().__init__()
         self.older: dict[str, bytes] = {}
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        size = max(self.ranks.values()) + 1
-        self.sizes = np.zeros(size, np.int64)
-        tokens = [b""] * size
-        for token, rank in self.ranks.items():
-            tokens[rank], self.sizes[rank] = token, len(token)
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.ranks = _read_ranks(ranks)
+        self.tokens = TokenBytes(self.ranks)
 
     def __missing__(self, piece: str) -> bytes:
+        if len(piece) > CACHED_LENGTH:
+            return np.array(self.merge(piece.encode("utf-8", "surrogatepass")), "<u4").tobytes()
         if len(self) >= CACHED_PIECES:
             # Pieces that come again within another such number move on; the others go.
             self.older = dict(self)
@@ -152,7 +176,7 @@ class Vocabulary(dict):
 
     def _merge_short(self, data: bytes) -> list[int]:
         """By a look at all pairs for each one joined."""
-        rank, none = self.ranks.get, len(self.sizes)
+        rank, none = self.ranks.get, len(self.tokens.sizes)
         cuts = list(range(len(data) + 1))
         pairs = [rank(data[k:k + 2], none) for k in range(len(data) - 1)]
         while pairs and (lowest := min(pairs)) < none:
@@ -200,6 +224,11 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
     return Vocabulary(ranks)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> TokenBytes:
+    return TokenBytes(_read_ranks(ranks))
+
+
 def encode_texts(texts: list[str], vocabulary: Vocabulary) -> list[bytes]:
     """Packed token ids of each text."""
     joined = "\0".join([*texts, ""])
@@ -215,29 +244,34 @@ def encode_texts(texts: list[str], vocabulary: Vocabulary) -> list[bytes]:
     return out
 
 
-def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids", ends_col: str = "token_ends") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "token_ids", ends_col: str = "token_ends",
+           decoded_col: str | None = None) -> DataFrame:
     """Encode a text column by a byte-level BPE vocabulary, without special tokens.
 
     `ranks` is the content of a rank file: a token in base64 and its rank per line.
     Adds (or replaces) two binary columns with a packed little-endian 32-bit integer per
     token: its id, and the byte offset in the text where it ends.  Null counts as an
-    empty text and has no tokens.
+    empty text and has no tokens.  With `decoded_col`, the tokens are decoded at once, as
+    :func:`decode` would in a pass of its own.
     """
     share_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    added = [ids_col, ends_col, *([decoded_col] if decoded_col else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
         for whole in batches:
             for batch in byte_slices(whole, "text"):
                 ids = encode_texts([text or "" for text in batch.column("text").to_pylist()], vocabulary)
-                ends = [np.cumsum(vocabulary.sizes[np.frombuffer(x, "<u4")]).astype("<u4").tobytes() for x in ids]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(ids, pa.binary()), pa.array(ends, pa.binary())],
-                                                 names=["row", ids_col, ends_col])
+                ends = [vocabulary.tokens.ends(x) for x in ids]
+                columns = [ids, [x.astype("<u4").tobytes() for x in ends]]
+                if decoded_col:
+                    columns.append([vocabulary.tokens.text(*x) for x in zip(ids, ends)])
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(x, pa.binary()) for x in columns)], names=["row", *added])
 
-    kept = [c for c in docs.columns if c not in (ids_col, ends_col)]
+    kept = [c for c in docs.columns if c not in added]
     rows = docs.select(F.struct(*(F.col(c) for c in kept)).alias("row"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, row_and(rows, f"`{ids_col}` binary, `{ends_col}` binary")).select("row.*", ids_col, ends_col)
+    return rows.mapInArrow(run, row_and(rows, ", ".join(f"`{c}` binary" for c in added))).select("row.*", *added)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", ends_col: str = "token_ends",
@@ -247,19 +281,11 @@ def decode(encoded: DataFrame, ranks: bytes, ids_col: str = "token_ids", ends_co
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
-
-        def text(ids: bytes | None, ends: bytes | None) -> bytes | None:
-            if ids is None or ends is None:
-                return None
-            token, end = np.frombuffer(ids, "<u4"), np.frombuffer(ends, "<u4").astype(np.int64)
-            size = np.diff(end, prepend=0)
-            shift = vocabulary.begins[token] - (end - size)
-            return vocabulary.bytes[np.arange(end[-1] if len(end) else 0) + np.repeat(shift, size)].tobytes()
-
+        tokens = _token_bytes(shared.value)
         for whole in batches:
             for batch in byte_slices(whole, "ids"):
-                out = [text(*x) for x in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist())]
+                out = [None if ids is None or ends is None else tokens.text(ids, np.frombuffer(ends, "<u4").astype(np.int64))
+                       for ids, ends in zip(batch.column("ids").to_pylist(), batch.column("ends").to_pylist())]
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.binary())], names=["row", out_col])
 
     rows = encoded.select(F.struct(*(F.col(c) for c in encoded.columns if c != out_col)).alias("row"),

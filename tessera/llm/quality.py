@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import written
 from tessera.session import ensure_checkpoint_dir
 
 STYLE = ("letters", "capitals", "distinct", "word_size", "word_count")
@@ -23,10 +24,11 @@ VIEWS = ("text", "meta")
 
 @dataclass
 class Settings:
-    """`labelled` and `unlabelled` bound the documents that classifiers learn from; all others are only scored."""
+    """`labelled` bounds the labelled documents that classifiers learn from, `lessons` those that one classifier
+    labels for the other in a round.  These are drawn from all documents that it is sure of."""
 
     labelled: int = 20_000
-    unlabelled: int = 10_000
+    lessons: int = 10_000
     rounds: int = 2
     vocabulary: int = 1_000
     least_documents: int = 5
@@ -72,31 +74,28 @@ class QualityModel:
         self.settings = settings = settings or Settings()
         self.calibration: LogisticRegressionModel | None = None
         ensure_checkpoint_dir(docs.sparkSession)
-        order = F.xxhash64("id")
         known = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("id is not null and label is not null")
-                 .groupBy("id").agg(F.min("label").alias("label")).orderBy(order, "id").limit(settings.labelled))
-        other = (docs.select(F.col(id_col).alias("id")).where("id is not null").join(labels.select(F.col(id_col).alias("id")), "id", "left_anti")
-                 .orderBy(order, "id").limit(settings.unlabelled).select("id", F.lit(None).cast("double").alias("label")))
-        # The limits above bound what is broadcast.
-        chosen = F.broadcast(known.unionByName(other).checkpoint())
-        sample = _described(docs, id_col, text_col, metadata).join(chosen, "id").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)))
-        sample = sample.checkpoint()
-        labelled = sample.where("label is not null")
+                 .groupBy("id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("id"), "id").limit(settings.labelled))
+        # The limit above bounds what is broadcast.
+        known = F.broadcast(known.checkpoint())
+        part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5))
+        labelled = _described(docs, id_col, text_col, metadata).join(known, "id").withColumn("part", part).checkpoint()
         if labelled.where("part > 0").agg(F.count_distinct("label")).first()[0] < 2 or labelled.where("part = 0").agg(F.count_distinct("label")).first()[0] < 2:
             return
         vocabulary = _telling_words(labelled.where("part > 0"), settings) or ["the"]
         self.vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "presence")
         self.vectorizer.setBinary(True)
-        self._learn(self._vectors(sample).select("id", "label", "part", *VIEWS).coalesce(4).checkpoint())
+        pool = self._vectors(_described(docs, id_col, text_col, metadata).join(known, "id", "left_anti")).select("id", *VIEWS)
+        self._learn(self._vectors(labelled).select("id", "label", "part", *VIEWS).coalesce(4).checkpoint(), written(pool))
 
     def _vectors(self, described: DataFrame) -> DataFrame:
         rows = VectorAssembler(inputCols=["presence", *STYLE], outputCol="text").transform(self.vectorizer.transform(described))
         meta = [f"meta_{c}" for c in (*self.metadata, "size")]
         return FeatureHasher(inputCols=meta, outputCol="meta", numFeatures=1 << 10).transform(rows)
 
-    def _learn(self, rows: DataFrame) -> None:
+    def _learn(self, rows: DataFrame, pool: DataFrame) -> None:
         rows = rows.persist()
-        held_out, own, pool = rows.where("label is not null and part = 0"), rows.where("label is not null and part > 0"), rows.where("label is null")
+        held_out, own = rows.where("part = 0"), rows.where("part > 0")
         lessons = {view: own for view in VIEWS}
         for turn in range(self.settings.rounds + 1):
             self.models = {view: LogisticRegression(featuresCol=view, rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_p", predictionCol=f"{view}_y",
@@ -107,7 +106,8 @@ class QualityModel:
                 sure = self._calibrated(held_out, (view,)).transform(self._judged(pool, (view,)))
                 sure = sure.withColumn("chance", vector_to_array("probability")[1])
                 sure = sure.where((F.col("chance") >= self.settings.sure) | (F.col("chance") <= 1 - self.settings.sure))
-                lessons[other] = own.select("label", other).unionByName(sure.select(F.round("chance").alias("label"), other))
+                taught = sure.select(F.round("chance").alias("label"), other).orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(self.settings.lessons)
+                lessons[other] = own.select("label", other).unionByName(taught).checkpoint()
         self.calibration = self._calibrated(held_out, VIEWS)
         rows.unpersist()
 

@@ -38,9 +38,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Byte-level BPE tokens of every document and the text they decode to, as counts and digests."""
-    ranks = read_ranks(tokenizer_dir)
-    encoded = byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    coded = byte_bpe.encode(_table(spark, root, "documents").select("doc_id", "text"), read_ranks(tokenizer_dir), decoded_col="decoded")
+    return coded.select(
         "doc_id", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -35,7 +35,7 @@ def test_encoding_equals_the_library_and_decodes(spark):
     ranks = queries.read_ranks()
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.Vocabulary(ranks).ranks, special_tokens={})
     coded = byte_bpe.decode(byte_bpe.encode(table(spark, ODD), ranks), ranks).collect()
-    assert len(coded) == len(ODD)
+    assert len(coded) == len(ODD) and coded == byte_bpe.encode(table(spark, ODD), ranks, decoded_col="decoded").collect()
     for row in coded:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode_ordinary(row.text or "")
         assert bytes(row.decoded) == (row.text or "").encode()
