@@ -50,12 +50,10 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode texts; `intact` says that the tokens decode to the text again."""
-    ranks = queries.read_ranks()
-    digest = F.sha2(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), 256)
-    coded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text", digest.alias("digest")), ranks).drop("text")
-    return byte_bpe.decode(coded, ranks).select(
+    coded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), queries.read_ranks(), decoded_col="decoded")
+    return coded.select(
         "doc_id", "lang", "source", F.expr("octet_length(token_ids) div 4").cast("long").alias("n_tokens"), "token_ids",
-        (F.sha2("decoded", 256) == F.col("digest")).alias("intact"))
+        (F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("intact"))
 
 
 STAGES = [
