@@ -226,13 +226,14 @@ def split_train_test(df: DataFrame, id_col: str, test_size: float = 0.2, seed: i
 
 def stratified_sizes(counts: dict, test_size: float) -> dict:
     """Share ceil(test_size * n) test rows among classes in proportion to their
-    counts, by largest remainder (ties to the smaller class value)."""
+    counts, by largest remainder (ties to the smaller class value; rows without
+    a label are a class, the smallest)."""
     n = sum(counts.values())
     total = math.ceil(test_size * n)
     exact = {c: total * m / n for c, m in counts.items()}
     sizes = {c: math.floor(v) for c, v in exact.items()}
     left = total - sum(sizes.values())
-    for c in sorted(counts, key=lambda c: (-(exact[c] - sizes[c]), c))[:left]:
+    for c in sorted(counts, key=lambda c: (-(exact[c] - sizes[c]), c is not None, 0 if c is None else c))[:left]:
         sizes[c] += 1
     return sizes
 
@@ -241,15 +242,14 @@ def split_stratified(df: DataFrame, id_col: str, label: str, test_size: float =
     """Seeded split that keeps class shares.  Rank within a class comes from
     value ranges (:func:`rank_within`): classes are
     few, and a large class is still spread over many tasks.  Rows without a
-    label all train."""
+    label are a class of their own."""
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     sizes = stratified_sizes(counts, test_size)
     lead, h, _ = hash_order(id_col, seed)
-    keyed = df.withColumns({"_h1": lead, "_h": h, "_class": F.coalesce(F.col(label).cast("string"), F.lit(""))})
+    keyed = df.withColumns({"_h1": lead, "_h": h, "_class": F.coalesce(F.concat(F.lit("="), F.col(label).cast("string")), F.lit(""))})
     ranked = rank_within(keyed, ["_class"], ["_h1", "_h", id_col], "_pos")
-    size_map = F.create_map(*[x for c, s in sizes.items() if c is not None for x in (F.lit(c), F.lit(s))])
-    limit = F.coalesce(F.element_at(size_map, F.col(label)), F.lit(0)) if sizes else F.lit(0)
-    return ranked.withColumn("split", F.when(F.col("_pos") < limit, "test").otherwise("train")).drop("_h1", "_h", "_pos")
+    limit = F.coalesce(*(F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(s)) for c, s in sizes.items()), F.lit(0))
+    return ranked.withColumn("split", F.when(F.col("_pos") < limit, "test").otherwise("train")).drop("_class", "_h1", "_h", "_pos")
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str,

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tessera.operators import clustering as cl
 from tessera.operators import models as md
 from tessera.operators import retrieval as rt
+from tessera.operators.vector_lists import similar_rows
 from tessera.session import work_path
 from tessera.sources.collections import append_to_collection, read_collection
+from tessera.sources.publish import publish_version
 from tessera.sources.tables import read_table
 
 QUESTION_IDS = 20
@@ -113,9 +115,10 @@ def reduce_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
     """Five most cosine-similar other embeddings after standardizing each
-    position."""
+    position.  Publishes the share of pairs that had to be compared."""
     std = cl.standardize_vectors(_vectors(spark, root), "embedding", "z").select("vec_id", "z").checkpoint()
-    hits = rt.vector_top_k(std, std, 5, "vec_id", "vec_id", "z", "z", exclude_self=True)
+    hits, share = similar_rows(std, "vec_id", "z", 5)
+    publish_version(spark.createDataFrame([(std.count(), share)], "rows long, share_compared double"), work_path(spark, root, "vectors"), "similar_items_search")
     return hits.select(F.col("qid").alias("vec_id"), "rank", F.col("cid").alias("neighbour_id"), "similarity")
 
 
