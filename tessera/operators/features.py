@@ -290,14 +290,19 @@ class ListingCleaning:
         return apply_cap(apply_cap(df, "unformattedPrice", self.price_cap), "area", self.area_cap)
 
 
-def clean_listings_steps(df: DataFrame) -> DataFrame:
-    """The cleaning recipe up to (not including) the caps."""
+def usable_listings(df: DataFrame) -> DataFrame:
+    """Listings with a known place and up to nine beds and baths, missing texts named."""
     out = df.where(F.col("addressStreet").isNotNull() & F.col("addressCity").isNotNull()
                    & F.col("addressState").isNotNull() & F.col("latitude").isNotNull()
                    & F.col("longitude").isNotNull())
     out = out.where((F.col("baths") < 10) & (F.col("beds") < 10))
-    out = fill_constant(out, {"variableDataType": "undisclosed", "variableDataText": "undisclosed",
-                              "badgeInfo": "undisclosed", "pgapt": "Undisclosed"})
+    return fill_constant(out, {"variableDataType": "undisclosed", "variableDataText": "undisclosed",
+                               "badgeInfo": "undisclosed", "pgapt": "Undisclosed"})
+
+
+def clean_listings_steps(df: DataFrame) -> DataFrame:
+    """The cleaning recipe up to (not including) the caps."""
+    out = usable_listings(df)
     out = impute_group_median(out, "area", ["beds", "baths"])
     out = out.drop(*LISTING_DROPPED)
     deduped = drop_duplicate_keep_first(out, "row_id")

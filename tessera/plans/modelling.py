@@ -231,7 +231,7 @@ def _price_inputs(spark, root):
     return caps.apply_caps(base), medians, state
 
 
-def _model_features(df: DataFrame, levels: list[str]) -> tuple[DataFrame, list[str]]:
+def model_features(df: DataFrame, levels: list[str]) -> tuple[DataFrame, list[str]]:
     out = fe.one_hot(fe.property_features(df), "addressState", prefix="state_", levels=levels)
     return out, BASE_FEATURES + fe.PROPERTY_FEATURES + [f"state_{lv}" for lv in levels]
 
@@ -242,7 +242,7 @@ def _fit_price(spark, root, name, with_neighbours, max_iter, depth):
         train_pts = data.where(F.col("split") == "train")
         pairs = knn_join(data, train_pts, k=10, exclude_self=True)
         data = data.join(neighbour_summary(pairs, train_pts, NN_COLS), "row_id", "left")
-    feats_df, feats = _model_features(data, state["levels"])
+    feats_df, feats = model_features(data, state["levels"])
     if with_neighbours:
         feats = feats + NN_FEATURES
     feats_df = feats_df.withColumn("label", F.log1p("unformattedPrice")).checkpoint()
@@ -290,7 +290,7 @@ def predict_with_saved(spark: SparkSession, root: str, listings: DataFrame, name
     rows = fe.apply_cap(rows, "area", state["area_cap"])
     if "addressState" not in rows.columns:
         rows = rows.withColumn("addressState", F.lit(None).cast("string"))
-    feats_df, _ = _model_features(rows, state["levels"])
+    feats_df, _ = model_features(rows, state["levels"])
     return model.transform(feats_df).select("row_id", F.expm1("prediction").alias("predicted_price"))
 
 

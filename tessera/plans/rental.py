@@ -9,6 +9,8 @@ versions that readers switch to only after their counts check out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 from tessera.operators import warehouse as wh
 from tessera.operators.relational import value_counts as _value_counts
 from tessera.operators.profiling import box_stats_by, distinct_values as _distinct_values
+from tessera.operators.summaries import merge_summaries, summarise_values, summary_quantiles
 from tessera.session import work_path
 from tessera.sources.publish import (CountMismatch, publish_version, read_published, reconcile_counts,
                                      register_versions, stage_tables, write_version)
@@ -315,20 +318,41 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return patron.unionByName(film)
 
 
-def rental_duration_box(spark: SparkSession, root: str) -> DataFrame:
-    """Box statistics of rental hours per store over the latest rental versions."""
+def _rental_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours of every returned rental, in its latest version, with the store of its copy."""
     r = wh.latest_rentals(read_table(spark, root, "rental"))
     inv = read_table(spark, root, "inventory").select("inventory_id", "store_id")
-    hours = (r.where(F.col("return_date").isNotNull())
+    return (r.where(F.col("return_date").isNotNull())
               .join(inv, "inventory_id", "left")
-              .select(F.col("store_id").cast("long").alias("store_id"),
+              .select(F.col("store_id").cast("long").alias("store_id"), "rental_date",
                       ((F.unix_micros(F.col("return_date").cast("timestamp"))
                         - F.unix_micros(F.col("rental_date").cast("timestamp"))) / 3.6e9).alias("hours")))
-    box = box_stats_by(hours, "store_id", "hours")
+
+
+def rental_duration_box(spark: SparkSession, root: str) -> DataFrame:
+    """Box statistics of rental hours per store over the latest rental versions."""
+    box = box_stats_by(_rental_hours(spark, root), "store_id", "hours")
     return box.select("store_id", F.col("n").alias("rentals"), "q1", "median", "q3",
                       F.col("outliers").alias("iqr_outliers"), F.col("negative"))
 
 
+def rental_duration_rollup(spark: SparkSession, root: str, probs: Sequence[float] = (0.05, 0.25, 0.5, 0.75, 0.95)) -> DataFrame:
+    """Approximate percentiles of rental hours by store and month, by store, and overall.
+
+    Publishes one summary per store and month; the coarser levels are merged from these."""
+    months = _rental_hours(spark, root).withColumn("rental_month", F.trunc("rental_date", "month"))
+    warehouse = _warehouse_root(spark, root)
+    path, _ = publish_version(summarise_values(months, ["store_id", "rental_month"], "hours"), warehouse, "rental_duration_summary")
+    stored, out = spark.read.parquet(path), None
+    for level, keys in (("month", ["store_id", "rental_month"]), ("store", ["store_id"]), ("all", [])):
+        merged = stored if level == "month" else merge_summaries(stored, keys)
+        rows = summary_quantiles(merged, probs).select(
+            F.lit(level).alias("level"), *((F.col(k) if k in keys else F.lit(None).cast(stored.schema[k].dataType)).alias(k) for k in ("store_id", "rental_month")),
+            "probability", F.col("values").alias("rentals"), F.col("quantile").alias("hours"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count and percent of each film rating code, exact text."""
     return _value_counts(read_table(spark, root, "film"), "rating").select(

@@ -122,7 +122,7 @@ def test_price_models_and_saved_predictions(spark, root):
     preds = modelling.predict_price(spark, root)
     assert preds.where(F.col("predicted_price") <= 0).count() == 0
     data, _, state = modelling._price_inputs(spark, root)
-    feats, _ = modelling._model_features(data, state["levels"])
+    feats, _ = modelling.model_features(data, state["levels"])
     model = md.PipelineModel.load(modelling.current_path(spark, modelling.work_path(spark, root, "models"),
                                                          "listing_price") + "/model")
     own = {r.row_id: float(np.expm1(r.prediction)) for r in model.transform(feats).collect()}

@@ -74,11 +74,15 @@ def test_splits_have_exact_sizes(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.text(alphabet="ab cé\n\t\u3000", min_size=0, max_size=3000))
 def test_chunks_respect_size_and_cover_text(text):
-    chunks = dc.split_recursive(text, 200, 30)
+    spans = dc.chunk_spans(text, 200, 30)
+    chunks = [text[a:b] for a, b in spans]
     assert all(0 < len(c) <= 200 for c in chunks)
     assert all(c == c.strip() for c in chunks)
-    joined = "".join(chunks)
-    assert set(text.split()) <= set(joined.split()) | {""}
+    covered = {i for a, b in spans for i in range(a, b)}
+    assert all(i in covered or c.isspace() for i, c in enumerate(text))
+    assert all(a < c and b < d and b - c <= 30 for (a, b), (c, d) in zip(spans, spans[1:]))
+    # Only words too long for a chunk are cut.
+    assert all(any(word in c for c in chunks) for word in text.split() if len(word) <= 170)
     if text.strip():
         assert chunks
 
