@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 #: Items of fewer words have to be found word for word.
 LEAST_CHANGED = 8
 SLICE_CHARS = 8 << 20
+#: Equal picks that are looked at together.
+PAIRS = 1 << 20
 
 _IS_WORD = np.zeros(256, bool)
 _IS_WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -134,19 +136,27 @@ class _Index:
 
     def overlaps(self, words: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, item, first word and number of words of each overlap, and how many of them are equal."""
-        pairs = []
+        # A text and an item may lie over each other in few ways, but share many picks in each, so the
+        # ways are told apart a part of the picks at a time.
+        ways, before = [np.zeros(0, np.int64)], len(self.words)
+        width = len(words) + before + 1
         for mask, seeds, places, few, shift in self.seeds:
             hashes = spaced_hashes(words, mask)
             at = np.flatnonzero(few[(hashes >> shift).astype(np.int64)])
             at = self._inside(at, begins, mask)
             low, high = np.searchsorted(seeds, hashes[at]), np.searchsorted(seeds, hashes[at], side="right")
-            count = high - low
-            place = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            pairs.append(np.stack([np.repeat(at, count), places[place]]))
-        at, place = np.concatenate(pairs, axis=1)
-        text, item = (np.searchsorted(b, x, side="right") - 1 for b, x in ((begins, at), (self.begins, place)))
-        # One comparison for each way that a text and an item lie over each other.
-        for t, i, shift in np.unique(np.stack([text, item, at - place]), axis=1).T.tolist():
+            ends, first = np.cumsum(high - low), 0
+            while first < len(at):
+                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + PAIRS, side="right")))
+                part = slice(first, last)
+                count = (high - low)[part]
+                place = places[np.repeat(low[part], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
+                own = np.repeat(at[part], count)
+                text, item = (np.searchsorted(b, x, side="right") - 1 for b, x in ((begins, own), (self.begins, place)))
+                ways.append(np.unique((text * len(self.begins) + item) * width + own - place + before))
+                first = last
+        both, shifts = np.divmod(np.unique(np.concatenate(ways)), width)
+        for t, i, shift in zip(*(x.tolist() for x in (*np.divmod(both, len(self.begins)), shifts - before))):
             low = max(self.begins[i], begins[t] - shift)
             high = min(self.begins[i + 1], begins[t + 1] - shift)
             same = self.words[low:high] == words[low + shift:high + shift]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.llm.shipping import share_code
 
 LEVELS = (4, 16)
+BLOCKS_TOGETHER = 4
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -112,13 +113,16 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, id_col
              .where("id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
              .withColumn("size", F.size("vector")) for rows in (queries, candidates)]
     query_blocks, candidate_blocks = (-(-rows.count() // size) or 1 for rows, size in zip(sides, (query_rows, candidate_rows)))
-    asked = _blocks(sides[0], "queries", query_blocks).withColumnRenamed("queries_block", "query_block")
-    offered = _blocks(sides[1], "candidates", candidate_blocks).withColumn(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>")))
-    found = (offered.join(asked, ["size", "query_block"])
-             .select(F.concat_ws("/", "size", "query_block").alias("query_block"), "queries", "candidates")
+    # A few blocks of candidates at a time meet a block of queries, so the work spreads with both tables.
+    parts = -(-candidate_blocks // BLOCKS_TOGETHER)
+    asked = (_blocks(sides[0], "queries", query_blocks).withColumnRenamed("queries_block", "query_block")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>"))))
+    offered = (_blocks(sides[1], "candidates", candidate_blocks).withColumn("part", F.col("candidates_block") % parts)
+               .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)).cast("array<long>"))))
+    found = (offered.join(asked, ["size", "query_block", "part"])
+             .select(F.concat_ws("/", "size", "query_block", "part").alias("query_block"), "queries", "candidates")
              .mapInArrow(_search(k), "query_id long, candidate_id long, score long"))
-    # Each task has sent k candidates a query at most.
+    # Each part has sent k candidates a query at most.
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("below"), "candidate_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select(

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import tokenizers
@@ -105,7 +106,7 @@ def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [*rng.integers(-9, 9, (150, 20)).tolist(), None, [], [1, None]]
     frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, vector array<long>")
-    got = vector_search.top_inner_products(frame.where("vec_id % 10 = 0"), frame, 4, query_rows=4, candidate_rows=30).collect()
+    got = vector_search.top_inner_products(frame.where("vec_id % 10 = 0"), frame, 4, query_rows=4, candidate_rows=20).collect()
     want = [(q, k + 1, i, -s) for q in range(0, 150, 10) for k, (s, i) in enumerate(
         sorted((-int(np.dot(vectors[q], vectors[i])), i) for i in range(150) if i != q)[:4])]
     assert sorted(map(tuple, got)) == want
@@ -134,6 +135,14 @@ def test_short_benchmark_items_are_found_with_any_allowed_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, item) for k, (item, held, _) in enumerate(texts) if held}
 
 
+def test_repetitive_text_is_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(decontaminate, "PAIRS", 1000)
+    index = decontaminate._Index(["word " * 400, "other words here " * 9])
+    texts = pa.array(["word " * 3000, "none of it", "a word " + "word " * 20])
+    found = list(index.overlaps(*decontaminate.hashed_words(texts)))
+    assert {(t, i) for t, i, *_ in found} == {(0, 0), (2, 0)} and max(words for *_, words, _ in found) == 400
+
+
 def test_archives_round_trip(spark, tmp_path):
     begin = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n"
     pages = [None, "", "é" * 700, "é" * 700, "x" * 999 + begin * 3, "ab", "ab"]
