@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -216,28 +218,42 @@ def partly_missing_columns(df: DataFrame) -> list[str]:
     return [c for i, c in enumerate(df.columns) if 0 < row[f"n{i}"] < row["_t"]]
 
 
+def missing_together(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
+    """How many rows lack both columns, for every pair of ``cols``.
+
+    Each partition multiplies its matrix of null flags with itself, so a partition sends
+    one number per pair, whatever patterns its rows have."""
+    p = len(cols)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.zeros((p, p))
+        for batch in batches:
+            flags = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            both += flags.T @ flags
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(p * p)), pa.array(both.ravel().astype(np.int64))], names=["pair", "rows"])
+
+    flags = df.select(*(F.col(c).isNull().alias(f"c{i}") for i, c in enumerate(cols)))
+    sums = flags.mapInArrow(run, "pair long, rows long").groupBy("pair").agg(F.sum("rows").alias("rows")).collect()
+    out = np.zeros(p * p)
+    for r in sums:
+        out[r.pair] = r.rows
+    return out.reshape(p, p)
+
+
 def missing_correlation(df: DataFrame) -> DataFrame:
-    """Pearson correlation of the null indicators of the partly missing
-    columns.  Indicators are 0/1, so every pairwise statistic follows from the
-    row counts per null pattern: one grouped count (patterns are few) replaces
-    a pass with one correlation aggregate per pair."""
+    """Pearson correlation of the null indicators of the partly missing columns.
+
+    Indicators are 0 or 1, so it follows from how many rows lack both columns of a pair."""
     cols = partly_missing_columns(df)
-    spark = df.sparkSession
-    schema = "column_a string, column_b string, correlation double"
-    if not cols:
-        return spark.createDataFrame([], schema)
-    pats = df.groupBy(null_pattern(cols).alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-    total = sum(r["n"] for r in pats)
-    ones = {c: sum(r["n"] for r in pats if r["p"][i] == "1") for i, c in enumerate(cols)}
     rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            both = sum(r["n"] for r in pats if r["p"][i] == "1" and r["p"][j] == "1")
-            cov = both / total - (ones[a] / total) * (ones[b] / total)
-            va = ones[a] / total * (1 - ones[a] / total)
-            vb = ones[b] / total * (1 - ones[b] / total)
-            rows.append((a, b, cov / math.sqrt(va * vb) if va > 0 and vb > 0 else None))
-    return spark.createDataFrame(rows, schema)
+    if cols:
+        total, both = df.count(), missing_together(df, cols)
+        ones = both.diagonal()
+        spread = np.sqrt(ones * (total - ones))
+        # Both sides are whole numbers, so equal columns correlate with exactly 1.
+        corr = (total * both - np.outer(ones, ones)) / np.outer(spread, spread)
+        rows = [(a, b, 1.0 if i == j else float(corr[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, correlation double")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -372,11 +388,9 @@ def chi2_sf(x: float, dof: float) -> float:
 def little_mcar(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Little's test that values are missing completely at random.
 
-    Spark computes, in two aggregate passes, the available-case means, the
-    pairwise-complete sample covariances and the per-pattern counts and means;
-    the statistic itself needs only those (p x p and patterns x p numbers)."""
-    import numpy as np
-
+    One pass gives the available-case means and the pairwise-complete sample
+    covariances.  Another averages the rows of each null pattern, and executors turn
+    the patterns into their terms of the statistic, so that only sums reach the driver."""
     p = len(cols)
     pairs = [(i, j) for i in range(p) for j in range(i, p)]
     row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
@@ -387,18 +401,22 @@ def little_mcar(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, j in pairs:
         v = row[f"c{i}_{j}"]
         S[i, j] = S[j, i] = np.nan if v is None else v
-    observed = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols])
-    pats = df.groupBy(observed.alias("pattern")).agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).collect()
-    d2, dof = 0.0, -p
-    for pat in pats:
-        idx = [i for i, ch in enumerate(pat["pattern"]) if ch == "1"]
-        if not idx:
-            continue
-        diff = np.array([pat[f"m{i}"] for i in idx], dtype=float) - mu[idx]
-        sub = S[np.ix_(idx, idx)]
-        d2 += pat["n"] * float(diff @ np.linalg.pinv(sub) @ diff)
-        dof += len(idx)
+    known_columns = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in cols])
+    means = df.groupBy(known_columns.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c).cast("double") for c in cols]).alias("means")).where(F.col("pattern").contains("1"))
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            d2, observed = [], []
+            for r in batch.to_pylist():
+                idx = [i for i, flag in enumerate(r["pattern"]) if flag == "1"]
+                diff = np.array([r["means"][i] for i in idx]) - mu[idx]
+                d2.append(r["n"] * float(diff @ np.linalg.pinv(S[np.ix_(idx, idx)]) @ diff))
+                observed.append(len(idx))
+            yield pa.RecordBatch.from_arrays([pa.array(d2, pa.float64()), pa.array(observed, pa.int64())], names=["d2", "observed"])
+
+    d2, known = means.mapInArrow(terms, "d2 double, observed long").agg(F.sum("d2"), F.sum("observed")).first()
+    d2, dof = d2 or 0.0, (known or 0) - p
     spark = df.sparkSession
     pval = chi2_sf(d2, dof) if dof > 0 else None
     return spark.createDataFrame([(float(d2), int(dof), pval)], "d2 double, dof int, p_value double")

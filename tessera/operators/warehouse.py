@@ -598,3 +598,18 @@ def actor_dim(actor: DataFrame) -> DataFrame:
                         F.col("last_name").alias("actor_last_name"),
                         F.col("last_update").alias("actor_last_update"))
     return number_rows(rows, ["actor_id"], "actor_key").select("actor_key", *rows.columns)
+
+
+def actor_rentals(actors: DataFrame, cast: DataFrame, rentals: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Films, rentals and returns per actor, each rental shared by the weights of its film's cast.
+
+    ``cast`` is a bridge of film_id, actor_id and weight.  Rentals are first counted per
+    film, so a film that is rented often is one row when it meets its cast."""
+    per_film = (rentals.join(inventory.select("inventory_id", "film_id"), "inventory_id").groupBy("film_id")
+                .agg(F.count(F.lit(1)).alias("_rentals"), F.count("return_date").alias("_returns")))
+    shares = (cast.join(per_film, "film_id", "left").groupBy("actor_id")
+              .agg(F.count(F.lit(1)).alias("films"), F.sum(F.col("weight") * F.col("_rentals")).alias("rentals"),
+                   F.sum(F.col("weight") * F.col("_returns")).alias("returns")))
+    return actors.join(shares, "actor_id", "left").select(
+        "actor_key", "actor_id", "actor_first_name", "actor_last_name", F.coalesce("films", F.lit(0)).alias("films"),
+        F.coalesce("rentals", F.lit(0.0)).alias("rentals"), F.coalesce("returns", F.lit(0.0)).alias("returns"))

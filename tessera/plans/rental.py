@@ -206,6 +206,22 @@ def rental_category_report(spark: SparkSession, root: str) -> DataFrame:
     return wh.rental_category_report(s["rental"], s["inventory"], s["film"], s["film_category"], s["category"], stores)
 
 
+def actor_rental_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load the actor dimension and the film-actor bridge, and share each film's rentals among its cast.
+
+    Patrons stand in for actors: those who have a copy of a film on loan are its cast."""
+    patron, inventory = read_table(spark, root, "patron"), read_table(spark, root, "inventory")
+    rentals = wh.latest_rentals(read_table(spark, root, "rental")).select("rental_id", "inventory_id", "customer_id", "return_date")
+    actors = wh.actor_dim(patron.withColumnRenamed("customer_id", "actor_id"))
+    cast = (rentals.where("return_date is null").join(inventory.select("inventory_id", "film_id"), "inventory_id")
+            .withColumnRenamed("customer_id", "actor_id").join(patron.select(F.col("customer_id").alias("actor_id")), "actor_id", "left_semi"))
+    written = [(name, *write_version(df, _warehouse_root(spark, root), name))
+               for name, df in (("actor_dim", actors), ("film_actor_bridge", wh.weighted_bridge(cast, "film_id", "actor_id")))]
+    register_versions(spark, _warehouse_root(spark, root), written)
+    actors, bridge = (spark.read.parquet(path) for _, path, _ in written)
+    return wh.actor_rentals(actors, bridge, rentals, inventory)
+
+
 def _versions(prefix: str) -> str:
     return f"{prefix}_version_number smallint, {prefix}_valid_from timestamp_ntz, {prefix}_valid_through timestamp_ntz"
 
@@ -539,6 +555,20 @@ LEFT JOIN city t ON t.city_id = a.city_id LEFT JOIN nation n ON n.n_nationkey =
 GROUP BY ALL
 """
 
+ACTOR_RENTAL_REPORT_SQL = "WITH " + LATEST_RENTALS_SQL + """,
+film_rentals AS (SELECT film_id, r.customer_id, r.return_date FROM latest r JOIN inventory USING (inventory_id)),
+pairs AS (SELECT DISTINCT film_id, customer_id FROM film_rentals SEMI JOIN patron USING (customer_id) WHERE return_date IS NULL),
+shares AS (
+  SELECT p.customer_id, count(DISTINCT p.film_id) AS films, sum(1.0 / members) AS rentals,
+    sum(CASE WHEN r.return_date IS NOT NULL THEN 1.0 / members ELSE 0 END) AS returns
+  FROM pairs p JOIN (SELECT film_id, CAST(count(*) AS DOUBLE) AS members FROM pairs GROUP BY film_id) USING (film_id)
+  JOIN film_rentals r USING (film_id) GROUP BY p.customer_id
+)
+SELECT row_number() OVER (ORDER BY customer_id) AS actor_key, customer_id AS actor_id, first_name AS actor_first_name,
+  last_name AS actor_last_name, coalesce(films, 0) AS films, coalesce(rentals, 0) AS rentals, coalesce(returns, 0) AS returns
+FROM patron LEFT JOIN shares USING (customer_id)
+"""
+
 FILM_CATEGORY_BRIDGE_SQL = """
 WITH pairs AS (SELECT DISTINCT film_id, category_id FROM film_category)
 SELECT film_id, category_id, 1.0 / count(*) OVER (PARTITION BY film_id) AS weight FROM pairs

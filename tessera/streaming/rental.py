@@ -20,38 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-import time
-import uuid
-
 from tessera.operators import warehouse as wh
 from tessera.operators.relational import latest_per_key
-
-
-def _attempt(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id}/attempt=a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-
-
-def _newest_attempts(log: DataFrame) -> DataFrame:
-    """Rows of the newest attempt of each batch."""
-    newest = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return log.join(newest, ["batch", "attempt"], "left_semi")
+from tessera.streaming.batches import new_attempt, newest_attempts, run_batches, table_stream
 
 
 def rental_stream(spark: SparkSession, source_root: str, table: str = "rental",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rental table of ``source_root`` as a file stream.  The glob matches
-    the table whether it is one parquet file or a folder of part files."""
-    schema = spark.read.parquet(f"{source_root}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source_root}/{table}.parquet*")
-
-
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """The rental table of ``source_root`` as a file stream."""
+    return table_stream(spark, source_root, table, max_files_per_trigger)
 
 
 def maintain_rental_fact(stream: DataFrame, inventory: DataFrame, dims: dict[str, DataFrame],
@@ -60,12 +37,12 @@ def maintain_rental_fact(stream: DataFrame, inventory: DataFrame, dims: dict[str
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = wh.rental_fact(batch, inventory, dims["customer_dim"], dims["staff_dim"],
                               dims["store_dim"], dims["film_dim"], deduplicate=True)
-        rows.write.parquet(_attempt(f"{state_root}/fact_log", batch_id))
-    return _run(stream, upsert, f"{state_root}/fact_checkpoint", available_now)
+        rows.write.parquet(new_attempt(f"{state_root}/fact_log", batch_id))
+    return run_batches(stream, upsert, f"{state_root}/fact_checkpoint", available_now)
 
 
 def read_rental_fact(spark: SparkSession, state_root: str) -> DataFrame:
-    log = _newest_attempts(spark.read.parquet(f"{state_root}/fact_log")).drop("batch", "attempt")
+    log = newest_attempts(spark.read.parquet(f"{state_root}/fact_log")).drop("batch", "attempt")
     return latest_per_key(log, ["rental_id"], "rental_last_update")
 
 
@@ -79,8 +56,8 @@ def maintain_daily_counts(stream: DataFrame, inventory: DataFrame, state_root: s
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest_batch = wh.latest_rentals(batch)
-        latest_batch.write.parquet(_attempt(state_path, batch_id))
-        log = _newest_attempts(spark.read.parquet(state_path)).drop("attempt")
+        latest_batch.write.parquet(new_attempt(state_path, batch_id))
+        log = newest_attempts(spark.read.parquet(state_path)).drop("attempt")
         ids = latest_batch.select("rental_id").distinct()
         touched = (log.join(ids, "rental_id", "left_semi")
                    .select(F.to_date("rental_date").alias("rental_day")).distinct())
@@ -94,12 +71,12 @@ def maintain_daily_counts(stream: DataFrame, inventory: DataFrame, state_root: s
                                  F.lit(None).cast("long").alias("rentals"), F.lit(None).cast("long").alias("returns"),
                                  F.lit(True).alias("marker"))
         (counts.withColumn("marker", F.lit(False)).unionByName(markers)
-               .write.parquet(_attempt(daily_path, batch_id)))
-    return _run(stream, update, f"{state_root}/daily_checkpoint", available_now)
+               .write.parquet(new_attempt(daily_path, batch_id)))
+    return run_batches(stream, update, f"{state_root}/daily_checkpoint", available_now)
 
 
 def read_daily_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    log = _newest_attempts(spark.read.parquet(f"{state_root}/daily_log")).drop("attempt")
+    log = newest_attempts(spark.read.parquet(f"{state_root}/daily_log")).drop("attempt")
     newest = log.where("marker").groupBy("rental_day").agg(F.max("batch").alias("batch"))
     return (log.where(~F.col("marker")).join(newest, ["rental_day", "batch"])
                .select("store_id", "rental_day", "rentals", "returns"))
