@@ -90,14 +90,24 @@ def _single(words: int):
     return run
 
 
+def spans_with_shared_anchor(found: DataFrame) -> DataFrame:
+    """The spans, written to a table, whose anchor occurs more than once.
+
+    No other span can repeat.  They are most of a usual corpus, so they go before spans are
+    grouped, compared and joined again."""
+    shared = found.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1").select("anchor")
+    return written(found.join(shared, "anchor", "left_semi"))
+
+
 def repeated_passages(rows: DataFrame, words: int) -> DataFrame:
     """Byte ranges of `rows` (doc, text) covered by passages of `words` words that also start elsewhere.
 
     Returns ``doc`` and ``mark``, a struct of from and to; marks may overlap.
     """
-    found = written(rows.select("doc", "text").mapInArrow(_spans(words), "doc long, begin long, size long, anchor long, content long"))
+    found = spans_with_shared_anchor(written(
+        rows.select("doc", "text").mapInArrow(_spans(words), "doc long, begin long, size long, anchor long, content long")))
     distinct = found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "begin", "size")).alias("one"))
-    groups = distinct.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("spans")).where("all > 1")
+    groups = distinct.groupBy("anchor").agg(F.count("*").alias("spans"))
     repeated = distinct.join(groups, "anchor")
     # An anchor's only span, found several times, needs no comparison.
     alone = repeated.where("spans = 1").select("anchor", "content", F.lit(0).cast("long").alias("low"), F.col("one.size").alias("high"))

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.passages import repeated_passages
+from tessera.llm.passages import repeated_passages, spans_with_shared_anchor
 from tessera.llm.rolling import SliceHash, byte_slices, joined_bytes
 from tessera.llm.shipping import share_code
 from tessera.llm.tables import row_and, written
@@ -276,11 +276,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns = [c for c in docs.columns if c not in ("kept", "removed")]
     others = F.struct(F.lit(0).alias("-"), *(F.col(c) for c in columns if c != text_col))
     rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"), others.alias("row"), F.col(text_col).cast("string").alias("text"))
-    found = written(rows.select("doc", "text").mapInArrow(_spans(length), _SPAN_TYPE))
+    found = spans_with_shared_anchor(written(rows.select("doc", "text").mapInArrow(_spans(length), _SPAN_TYPE)))
 
     distinct = found.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc", "begin", "size", "lead")).alias("one"))
-    groups = distinct.groupBy("anchor").agg(F.sum("copies").alias("all"), F.count("*").alias("spans")).where("all > 1")
+    groups = distinct.groupBy("anchor").agg(F.count("*").alias("spans"))
     repeated = distinct.join(groups, "anchor")
     # An anchor's only span, found several times, needs no comparison.
     alone = repeated.where("spans = 1").select("anchor", "content", F.lit(0).alias("low"), F.col("one.size").alias("high"))
