@@ -37,7 +37,7 @@ def test_streamed_pages_are_held_once(spark):
                 assert all(c in text and c == c.strip() and len(c) <= 1000 for c in mine) and text.startswith(mine[0]) and text.endswith(mine[-1])
         if first_time:
             query = held.where("doc_id = 8 and chunk_no = 1").selectExpr("1L as query_id", "embedding")
-            corpus = held.selectExpr("concat_ws(':', doc_id, page, chunk_no) as chunk_id", "embedding")
+            corpus = held.selectExpr("doc_id * 1000 + page * 100 + chunk_no as chunk_id", "embedding")
             assert vector_top_k(query, corpus, 1, "query_id", "chunk_id").first().similarity > 0.999
             first_time = False
 
