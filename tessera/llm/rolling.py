@@ -10,19 +10,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_PRIME = (1 << 31) - 1
+_BASES = (0x2545F491, 0x5851F42D)
+_VALUES = np.random.default_rng(7).integers(1, _PRIME, (2, 256), dtype=np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, _INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        both.append(np.multiply.accumulate(steps))
-    return both[0], both[1]
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """Remainders by the prime of numbers below 2^62, which are overwritten."""
+    for _ in range(2):
+        high = x >> np.uint64(31)
+        x &= np.uint64(_PRIME)
+        x += high
+    x[x >= _PRIME] -= np.uint64(_PRIME)
+    return x
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first `size` powers of a base, by doubling."""
+    powers = np.ones(size, np.uint32)
+    done = 1
+    while done < size:
+        more = min(done, size - done)
+        powers[done:done + more] = _modulo(powers[:more] * np.uint64(pow(base, done, _PRIME)))
+        done += more
+    return powers
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -35,21 +47,32 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 class SliceHash:
-    """Polynomial hashes modulo 2^64: equal slices have equal hashes wherever they lie."""
+    """Hashes of 62 bits: equal slices have equal hashes wherever they lie.
 
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
-        power, self._inverse = _powers(size)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * power[:len(data)], out=self._sums[1:])
+    Two polynomials modulo a prime make one hash.  Modulo a power of two, some regular
+    texts would be equal for every base.
+    """
 
-    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+    def __init__(self, data: np.ndarray):
+        self._size = 1 << max(16, int(len(data)).bit_length())
+        self._sums = []
+        for base, values in zip(_BASES, _VALUES):
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_modulo(values[data] * _powers(base, self._size)[:len(data)]), out=sums[1:])
+            self._sums.append(sums)
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        both = []
+        for base, sums in zip(_BASES, self._sums):
+            part = _modulo(sums[ends] - sums[starts])
+            part *= _powers(pow(base, -1, _PRIME), self._size)[starts]
+            both.append(_modulo(part))
+        return mix(both[0] << np.uint64(31) | both[1])
 
     def windows(self, width: int) -> np.ndarray:
         """Hash of the slice of `width` bytes from every position that has one."""
-        n = len(self._sums) - width
-        return mix((self._sums[width:] - self._sums[:n]) * self._inverse[:n]) if n > 0 else np.zeros(0, np.uint64)
+        n = len(self._sums[0]) - width
+        return self.of(slice(0, n), slice(width, None)) if n > 0 else np.zeros(0, np.uint64)
 
 
 def byte_slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:

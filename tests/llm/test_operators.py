@@ -15,7 +15,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, chat, decontaminate, html_text, queries, quality, repeats, simhash, token_count, vector_search, warc
+from tessera.llm import byte_bpe, chat, decontaminate, html_text, queries, quality, repeats, rolling, simhash, token_count, vector_search, warc
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD = [None, "", " ", "a", "it's  'll \n\n x", "é🎉" * 50, "x" * 3000, "The cat<|endoftext|> sat", "same text", "same text", "１２ ²Ⅷ\x1c!\x1c  b"]
@@ -49,6 +49,18 @@ def test_token_counts_equal_the_library(spark):
         assert row.n_tokens == len(library.encode(row.text or "", add_special_tokens=False))
 
 
+def test_slice_hashes_depend_on_the_bytes_alone():
+    # The Thue-Morse sequence and its opposite are equal for any polynomial modulo a power of two.
+    bits = np.array([bin(i).count("1") % 2 for i in range(2048)], np.uint8)
+    text = np.concatenate([97 + bits, 98 - bits])
+    longer = np.concatenate([np.arange(200_000) % 251, text]).astype(np.uint8)
+    starts, ends = np.array([0, 2048, 5]), np.array([2048, 4096, 70])
+    short, long = rolling.SliceHash(text), rolling.SliceHash(longer)
+    assert len(set(short.of(starts, ends).tolist())) == 3
+    assert (short.of(starts, ends) == long.of(starts + 200_000, ends + 200_000)).all()
+    assert (short.windows(64) == long.windows(64)[200_000:]).all()
+
+
 @pytest.mark.parametrize("max_group", [1024, 0])
 def test_repeats_equal_brute_force(spark, max_group):
     rng, length = random.Random(3), 100
