@@ -32,6 +32,31 @@ def test_page_text_keeps_the_article_alone():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+LONG = "Long enough to be dense. " * 8
+
+
+@pytest.mark.parametrize("page, text", [
+    # An article's surroundings don't decide about it, and names count as a whole.
+    (f"<div class='page has-sidebar'><article><p>{LONG}</article></div>", LONG.strip()),
+    (f"<div class='layout sidebar-right'><article><p>{LONG}</article></div>", LONG.strip()),
+    (f"<article><p>{LONG}<p class='share-price'>Price<p class='related-work'>Work</article>", f"{LONG.strip()}\nPrice\nWork"),
+    # Implied end tags.
+    ("<article><ul><li class='share'>Share<li>One<li>Two</ul><dl><dt class=ad>Buy<dd>Three</dl></article>", "One\nTwo\nThree"),
+    # Parts left out inside a block don't divide it.
+    ("<article><p>One<script>no()</script> two <span class='ad-slot'>Buy</span>three</article>", "One two three"),
+    # Without a marked article: from the heading of the first surge to the last dive, lines of links included.
+    (f"<div><a href=x>Menu</a></div><h1>Title</h1><div>By A</div><div>3 May</div><p>{LONG}<p><a href=y>See all</a><p>{LONG}<div><a href=x>More</a></div>",
+     f"Title\nBy A\n3 May\n{LONG.strip()}\nSee all\n{LONG.strip()}"),
+    # The windows choose among articles; one among comments or in a sidebar counts only where there is no other.
+    (f"<article><p>{LONG}</article><article>Read on</article><div class=comments><article>{LONG}</article></div>", LONG.strip()),
+    ("<article><a href=x>Only a link</a></article>", "Only a link"),
+    ("<div><span>a" * 20_000, "\n".join(["a"] * 20_000)),
+    (f"<article><p>{'word ' * 400_000}", ("word " * 400_000).strip()),
+])
+def test_page_text_by_windows_and_markup(page, text):
+    assert html_text.main_text(page) == text
+
+
 def test_encoding_equals_the_library_and_decodes(spark):
     ranks = queries.read_ranks()
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.Vocabulary(ranks).ranks, special_tokens={})
