@@ -19,6 +19,7 @@ from tessera.operators import evaluation as ev
 from tessera.operators import features as fe
 from tessera.operators import models as md
 from tessera.operators.forests import random_search
+from tessera.operators.median_tree import fit_median_tree
 from tessera.operators.spatial import knn_join, neighbour_summary
 from tessera.plans.listing import cleaned_listings
 from tessera.session import work_path
@@ -156,7 +157,7 @@ def tree_regressors(spark: SparkSession, root: str) -> DataFrame:
         sq = md.fit_tree_regressor(train, DOC_FEATURES, "toxic", depth, min_leaf)
         parts.append(sq.transform(rows).select("split", "toxic", "prediction",
                                                F.lit(f"squared_depth{depth}").alias("model")))
-        ab = md.fit_median_tree(train, DOC_FEATURES, "toxic", depth, min_leaf)
+        ab = fit_median_tree(train, DOC_FEATURES, "toxic", depth, min_leaf)
         parts.append(ab.predict(rows).select("split", "toxic", "prediction",
                                              F.lit(f"absolute_depth{depth}").alias("model")))
     preds = parts[0]

@@ -18,6 +18,7 @@ from tessera.operators import models as md
 from tessera.operators import profiling as pr
 from tessera.operators import retrieval as rt
 from tessera.operators import warehouse as wh
+from tessera.operators.median_tree import fit_median_tree
 from tessera.operators.relational import number_rows
 from tessera.operators.spatial import knn_join
 from tessera.sources.publish import CountMismatch, publish_version, read_published
@@ -156,8 +157,8 @@ def test_median_tree_leaves_predict_medians(spark):
     x = rng.uniform(0, 10, 600)
     y = (x > 6).astype(float) * (rng.uniform(size=600) > 0.2)
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
-    t3 = md.fit_median_tree(df, ["x"], "y", 3, 18)
-    t4 = md.fit_median_tree(df, ["x"], "y", 4, 18)
+    t3 = fit_median_tree(df, ["x"], "y", 3, 18)
+    t4 = fit_median_tree(df, ["x"], "y", 4, 18)
     scored = t3.predict(df).withColumn("leaf", t3.node_expression())
     for leaf, pred in {(r.leaf, r.prediction) for r in scored.select("leaf", "prediction").distinct().collect()}:
         vals = [r.y for r in scored.where(F.col("leaf") == leaf).select("y").collect()]
