@@ -19,9 +19,12 @@ def new_attempt(root: str, batch_id: int) -> str:
 
 
 def newest_attempts(log: DataFrame) -> DataFrame:
-    """Rows of the newest attempt of each batch."""
+    """Rows of the newest attempt of each batch.
+
+    A batch may hold nearly all rows, so they stay where they are: the list of attempts,
+    one row a batch, is sent to them."""
     newest = log.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return log.join(newest, ["batch", "attempt"], "left_semi")
+    return log.join(F.broadcast(newest), ["batch", "attempt"], "left_semi")
 
 
 def table_stream(spark: SparkSession, source_root: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:

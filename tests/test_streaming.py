@@ -10,6 +10,7 @@ from tessera.operators import warehouse as wh
 from tessera.plans import rental as rp
 from tessera.sources.tables import read_table
 from tessera.streaming import rental as st
+from tessera.streaming.batches import newest_attempts
 from tests.conftest import data_dir
 
 
@@ -46,3 +47,14 @@ def test_stream_in_pieces_equals_batch(spark):
                                                     F.count("return_date").alias("returns")))
     assert rows(st.read_daily_counts(spark, state)) == rows(daily.select("store_id", "rental_day", "rentals", "returns"))
     assert len(os.listdir(os.path.join(state, "fact_log"))) >= 4
+
+
+def test_rows_of_one_large_batch_stay_spread(spark):
+    log = spark.range(0, 4000, 1, 4).selectExpr("id", "0 as batch", "concat('a', id % 2) as attempt")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log too large to be sent around
+    try:
+        parts = newest_attempts(log).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["count"] for r in parts] == [500] * 4
