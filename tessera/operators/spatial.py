@@ -43,6 +43,13 @@ def _start_radius(points: DataFrame, miles: float, growth: float, crowd: int) ->
     return r
 
 
+def _nearest(cand: DataFrame, near: int) -> DataFrame:
+    """The `near` closest candidates of each spot.  Ranks come before any count of
+    candidates, so Spark can drop the farther ones before it moves rows."""
+    w = Window.partitionBy("_qlat", "_qlon").orderBy("distance_miles", "_pid")
+    return cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= near)
+
+
 def knn_join(queries: DataFrame, points: DataFrame, k: int = 10, query_id: str = "row_id",
              point_id: str = "row_id", lat: str = "latitude", lon: str = "longitude",
              exclude_self: bool = True, start_miles: float = 0.5, growth: float = 4.0, crowd: int = 1000) -> DataFrame:
@@ -76,12 +83,9 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int = 10, query_id: str =
         if not final:
             cand = cand.where(chord <= F.lit(r))
         cand = cand.withColumn("distance_miles", haversine("_qlat", "_qlon", "_plat", "_plon"))
-        w = Window.partitionBy("_qlat", "_qlon")
-        ranked = (cand.withColumn("_n", F.count(F.lit(1)).over(w))
-                      .withColumn("_rank", F.row_number().over(w.orderBy("distance_miles", "_pid")))
-                      .where(F.col("_rank") <= near))
+        ranked = _nearest(cand.select("_qlat", "_qlon", "_pid", "distance_miles"), near)
         if not final:
-            ranked = ranked.where(F.col("_n") >= near)
+            ranked = ranked.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_qlat", "_qlon"))).where(F.col("_n") >= near)
         done = ranked.select("_qlat", "_qlon", F.col("_pid").alias("neighbour_id"), "distance_miles").checkpoint()
         settled = done if settled is None else settled.unionByName(done)
         if final:

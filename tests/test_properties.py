@@ -20,7 +20,7 @@ from tessera.operators import retrieval as rt
 from tessera.operators import warehouse as wh
 from tessera.operators.median_tree import fit_median_tree
 from tessera.operators.relational import number_rows
-from tessera.operators.spatial import knn_join
+from tessera.operators.spatial import _nearest, knn_join
 from tessera.sources.publish import CountMismatch, publish_version, read_published
 from tests.conftest import data_dir
 
@@ -244,3 +244,11 @@ def test_neighbours_of_many_rows_at_one_spot(spark):
         near = sorted((_hav(q[1:], p[1:]), p[0]) for p in pts if p[0] != q[0])[:4]
         assert sorted(got[q[0]]) == [(i + 1, p) for i, (_, p) in enumerate(near)]
     assert len(got) == len(pts)
+
+
+def test_far_candidates_are_dropped_before_rows_move(spark):
+    cand = spark.range(0, 4000, 1, 4).selectExpr("double(id % 5) as _qlat", "0D as _qlon", "id as _pid", "double(id) as distance_miles")
+    nearest = _nearest(cand, 3)
+    plan = nearest._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.split("Exchange")[-1]  # below the exchange
+    assert sorted(r._pid for r in nearest.collect()) == list(range(15))
