@@ -252,3 +252,12 @@ def test_far_candidates_are_dropped_before_rows_move(spark):
     plan = nearest._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]  # below the exchange
     assert sorted(r._pid for r in nearest.collect()) == list(range(15))
+
+
+def test_neighbours_count_only_when_enough_are_near(spark):
+    points = spark.createDataFrame([(i, 40.0 + i * i * 0.02, -70.0) for i in range(12)], "row_id long, latitude double, longitude double")
+    found = {(r.row_id, r["rank"]): r.neighbour_id for r in knn_join(points, points, k=3).collect()}
+    place = lambda i: i * i
+    for i in range(12):
+        wanted = sorted((j for j in range(12) if j != i), key=lambda j: (abs(place(i) - place(j)), j))[:3]
+        assert [abs(place(found[i, n]) - place(i)) for n in (1, 2, 3)] == [abs(place(j) - place(i)) for j in wanted]
