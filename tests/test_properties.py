@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -246,6 +247,14 @@ def test_neighbours_of_many_rows_at_one_spot(spark):
     assert len(got) == len(pts)
 
 
+def test_few_pages_are_split_at_a_time():
+    # Made-up texts, one of them missing.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1000)), "text": ["word " * 500] * 999 + [None]})
+    parts = list(dc._split_batches(iter([batch]), ["doc_id"], 1000, 150))
+    assert max(len(set(p.column("doc_id").to_pylist())) for p in parts) <= dc.PAGES_AT_ONCE < 1000
+    assert {i for p in parts for i in p.column("doc_id").to_pylist()} == set(range(999))
+
+
 def test_far_candidates_are_dropped_before_rows_move(spark):
     cand = spark.range(0, 4000, 1, 4).selectExpr("double(id % 5) as _qlat", "0D as _qlon", "id as _pid", "double(id) as distance_miles")
     nearest = _nearest(cand, 3)
