@@ -1,7 +1,9 @@
 """Models that are trained together: k-means for many starts, forests for many settings."""
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import clustering as cl
 from tessera.operators import forests, kmeans
@@ -44,6 +46,13 @@ def test_sums_of_many_tasks_are_added_in_steps(spark, monkeypatch):
         assert np.allclose(a, b) and np.allclose(a, c)
 
 
+def test_few_sums_reach_the_driver(spark):
+    partial = spark.range(0, 40, 1, 40).select(F.col("id")).mapInPandas(
+        lambda frames: (pd.DataFrame({"sums": [np.array([float(i), 1.0]).tobytes() for i in f["id"]]}) for f in frames), "sums binary")
+    rows = kmeans._in_few_parts(partial, 40).collect()
+    assert len(rows) <= kmeans.LAST_SUMS and sum(np.frombuffer(r.sums) for r in rows).tolist() == [780.0, 40.0]
+
+
 def test_few_different_points_and_none(spark):
     same = _points(spark, [[1.0, 2.0]] * 5 + [[3.0, 4.0]])
     points, centres, wcss = cl.fit_kmeans(same, "v", 3, n_init=2)
