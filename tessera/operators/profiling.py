@@ -258,22 +258,28 @@ def missing_correlation(df: DataFrame) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: Spark type name, rows, nulls, distinct non-null values and,
-    for numeric columns, min, max and mean."""
+    for numeric columns, min, max and mean.
+
+    Distinct values are counted column by column: a task then groups the values of one
+    column, not a wide row for each value of every column."""
     fields = df.schema.fields
+    columns = [df.select(F.col(f"`{f.name}`").alias("v")).distinct().agg(F.lit(i).alias("i"), F.count("v").alias("n"))
+               for i, f in enumerate(fields)]
+    distinct = reduce(DataFrame.unionAll, columns).agg(F.map_from_entries(F.collect_list(F.struct("i", "n"))).alias("_distinct"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         numeric = isinstance(f.dataType, NumericType) and not isinstance(f.dataType, BooleanType)
-        aggs += [F.count_if(c.isNull()).alias(f"m{i}"), F.count_distinct(c).alias(f"d{i}")]
+        aggs.append(F.count_if(c.isNull()).alias(f"m{i}"))
         if numeric:
             aggs += [F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}"),
                      F.avg(c).alias(f"mu{i}")]
         else:
             aggs += [F.lit(None).cast("double").alias(n) for n in (f"lo{i}", f"hi{i}", f"mu{i}")]
-    row = df.agg(*aggs)
+    row = df.agg(*aggs).crossJoin(distinct)
     structs = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
                         F.col("_rows").alias("row_count"), F.col(f"m{i}").alias("missing"),
-                        F.col(f"d{i}").alias("distinct_values"), F.col(f"lo{i}").alias("min_value"),
+                        F.col("_distinct")[i].alias("distinct_values"), F.col(f"lo{i}").alias("min_value"),
                         F.col(f"hi{i}").alias("max_value"), F.col(f"mu{i}").alias("mean_value"))
                for i, f in enumerate(fields)]
     return row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")

@@ -203,3 +203,10 @@ def test_profile_of_columns(spark):
     df = spark.createDataFrame([(1, "a"), (3, None), (3, "b"), (None, "b")], "n int, t string")
     got = {r.column_name: tuple(r)[1:] for r in pr.profile_columns(df).collect()}
     assert got == {"n": ("int", 4, 1, 2, 1.0, 3.0, pytest.approx(7 / 3)), "t": ("string", 4, 1, 2, None, None, None)}
+
+
+def test_profile_groups_the_values_of_one_column_at_a_time(spark):
+    df = spark.createDataFrame([("a", 0.0, None), ("A", -0.0, None), ("a", None, None)], "s string, x double, `odd name` int")
+    got = pr.profile_columns(df)
+    assert [(r.column_name, r.missing, r.distinct_values) for r in got.collect()] == [("s", 0, 2), ("x", 1, 1), ("odd name", 3, 0)]
+    assert "Expand" not in got._jdf.queryExecution().toString()  # no wide row for each value of every column
