@@ -1,6 +1,7 @@
 """What the warehouse jobs publish, and when readers see it."""
 
 import os
+import re
 import shutil
 import tempfile
 from datetime import date
@@ -142,3 +143,27 @@ def test_rows_that_break_the_declaration_are_set_aside(spark, sf0001):
     assert (bad.staff_id, bad.broken_rules) == (1, ["staff_first_name is longer than 45"])
     good = read_published(spark, warehouse, "staff_dim")
     assert good.columns == wh.staff_dim(staff).columns
+
+
+def test_rentals_do_not_move_to_find_their_film(spark):
+    at = "timestamp_ntz'2020-01-02 03:04:05'"
+    rentals = spark.range(3).selectExpr("id as rental_id", f"{at} as rental_date", "id as inventory_id", "id as customer_id",
+                                        "cast(null as timestamp_ntz) as return_date", "id as staff_id", f"{at} as last_update")
+    # Copy 1 has no known film, and copy 2 is unknown itself.
+    inventory = spark.createDataFrame([(0, 7, 1), (1, 8, 1)], "inventory_id long, film_id long, store_id long")
+    films = spark.createDataFrame([(5, 7), (4, 7)], "film_key long, film_id long")
+    customers, staff, stores = (spark.range(3).selectExpr(
+        f"id as {n}_id", f"id + 10 as {n}_key", f"timestamp_ntz'2000-01-01' as {n}_valid_from", f"timestamp_ntz'2100-01-01' as {n}_valid_through")
+        for n in ("customer", "staff", "store"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent around
+    try:
+        fact = wh.rental_fact(rentals, inventory, customers, staff, stores, films)
+        plan = fact._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        got = [(r.rental_id, r.film_key, r.store_key) for r in fact.orderBy("rental_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(0, 4, 11), (1, 0, 11), (2, 0, 0)]
+    moves = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((\w+)#", plan)
+    assert [columns for columns, key in moves if "film_id" in key]
+    assert not [columns for columns, key in moves if "film_id" in key and "rental_date" in columns]
