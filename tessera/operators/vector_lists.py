@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LIST_ROWS = 4096
 MOST_LISTS = 1024
+#: Rows of a block at most, and pairs whose similarity a task holds at a time.
+MOST_ROWS = 1 << 16
+CELLS = 1 << 20
 
 
 @dataclass
@@ -95,83 +98,127 @@ def known_lists(centres: np.ndarray, summary: DataFrame) -> Lists:
     return lists
 
 
-def _open(queries: DataFrame, lists: Lists, enough: int) -> DataFrame:
-    """A row for each query and list to compare: without ``bar`` the nearest lists that hold `enough`
-    rows, otherwise all others that may hold something as similar as ``bar``."""
-    shared = queries.sparkSession.sparkContext.broadcast(lists)
+def _regions(lists: Lists, block_rows: int) -> np.ndarray:
+    """The region of each list: consecutive lists that hold about `block_rows` rows together."""
+    _, region = np.unique((np.cumsum(lists.rows) - lists.rows) // block_rows, return_inverse=True)
+    return region.astype(np.int32)
+
+
+def _open(queries: DataFrame, lists: Lists, region: np.ndarray, enough: int) -> DataFrame:
+    """The ``lists`` that each query compares, with one row and one copy of its vector for each region:
+    without ``bar`` the nearest lists that hold `enough` rows, otherwise all others that may hold something
+    as similar as ``bar``."""
+    shared = queries.sparkSession.sparkContext.broadcast((lists.centres, lists.reach, lists.rows, region))
     again = "bar" in queries.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lists = shared.value
+        centres, reach, held, region = shared.value
         for batch in batches:
             if not len(batch):
                 continue
-            angles = _angles(_matrix(batch.column("vector")), lists.centres)
-            order = np.argsort(np.where(lists.rows > 0, angles, np.inf), axis=1, kind="stable")
-            before = np.cumsum(lists.rows[order], axis=1) - lists.rows[order]
+            angles = _angles(_matrix(batch.column("vector")), centres)
+            order = np.argsort(np.where(held > 0, angles, np.inf), axis=1, kind="stable")
+            before = np.cumsum(held[order], axis=1) - held[order]
             chosen = np.zeros(angles.shape, bool)
             np.put_along_axis(chosen, order, before < enough, axis=1)
             if again:
-                best = np.cos(np.maximum(angles - lists.reach - 1e-7, 0))
+                best = np.cos(np.maximum(angles - reach - 1e-7, 0))
                 chosen = ~chosen & (best >= batch.column("bar").to_numpy()[:, None] - 1e-9)
-            query, number = np.nonzero(chosen & (lists.rows > 0))
-            for at in range(0, len(query), LIST_ROWS):
-                take = pa.array(query[at:at + LIST_ROWS])
+            chosen &= held > 0
+            for number in np.unique(region):
+                members = np.flatnonzero(region == number).astype(np.int32)
+                query = np.flatnonzero(chosen[:, members].any(axis=1))
+                own = chosen[np.ix_(query, members)]
+                ends = np.append(0, own.sum(axis=1).cumsum()).astype(np.int32)
+                opened = pa.ListArray.from_arrays(pa.array(ends), pa.array(members[np.nonzero(own)[1]]))
+                take = pa.array(query)
                 yield pa.RecordBatch.from_arrays([batch.column("id").take(take), batch.column("vector").take(take),
-                                                  pa.array(number[at:at + LIST_ROWS].astype(np.int32))], names=["id", "vector", "list"])
+                                                  pa.array(np.full(len(query), number, np.int32)), opened], names=["id", "vector", "region", "lists"])
+
+    return queries.mapInArrow(run, "id long, vector array<double>, region int, lists array<int>")
 
-    return queries.mapInArrow(run, "id long, vector array<double>, list int")
 
+def _first(hits: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best `k` hits (query, row, similarity) of each query, ties to the smaller row."""
+    query, row, similarity = (np.concatenate(column) for column in zip(*hits))
+    order = np.lexsort((row, -similarity, query))
+    ranked = query[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+    return query[order], row[order], similarity[order]
 
-def _compare(opened: DataFrame, listed: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
-    """The best k of each block of a list for each query that opened the list."""
+
+def _compare(opened: DataFrame, placed: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    """The best k of each block of a region for each query that opened lists there."""
     def best(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out = [], [], []
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(rows):
-            similar = _matrix(queries.column("vector")) @ _matrix(rows.column("vector")).T
-            own, others = queries.column("id").to_numpy(), rows.column("id").to_numpy()
-            if exclude_self:
-                similar[own[:, None] == others] = -np.inf
-            for query, scores in zip(own, similar):
-                bar = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
-                at = np.flatnonzero((scores >= bar) & (scores > -np.inf))
-                at = at[np.lexsort((others[at], -scores[at]))[:k]]
-                for column, values in zip(out, (np.full(len(at), query), others[at], scores[at])):
-                    column.append(values)
-        qid, cid, similarity = (np.concatenate(column) if column else np.zeros(0) for column in out)
-        return pa.table({"qid": qid.astype(np.int64), "cid": cid.astype(np.int64), "similarity": similarity.astype(float)})
-
-    # Long lists and lists that many queries open are cut into blocks; one row for each list is broadcast.
-    blocks = [F.broadcast(rows.groupBy("list").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name)))
-              for rows, name in ((opened, "query_blocks"), (listed, "row_blocks"))]
+            rows = rows.sort_by("list")
+            vectors, others = _matrix(rows.column("vector")), rows.column("id").to_numpy()
+            numbers, begins = np.unique(rows.column("list").to_numpy(), return_index=True)
+            ends = np.append(begins[1:], len(rows))
+            # Few queries at a time, so that memory depends on the longest list only.
+            step = max(1, CELLS // int((ends - begins).max()))
+            for at in range(0, len(queries), step):
+                part = queries.slice(at, step)
+                asking, own = _matrix(part.column("vector")), part.column("id").to_numpy()
+                lists = part.column("lists").combine_chunks()
+                asks, wanted = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+                hits = []
+                for number, begin, end in zip(numbers, begins, ends):
+                    query = asks[wanted == number]
+                    if not len(query):
+                        continue
+                    similar = asking[query] @ vectors[begin:end].T
+                    if exclude_self:
+                        similar[own[query][:, None] == others[begin:end]] = -np.inf
+                    bar = np.partition(similar, end - begin - k, axis=1)[:, [end - begin - k]] if end - begin > k else -np.inf
+                    which, hit = np.nonzero((similar >= bar) & (similar > -np.inf))
+                    hits.append(_first([(own[query[which]], others[begin + hit], similar[which, hit])], k))
+                if hits:
+                    out.append(_first(hits, k))
+        return pa.table(dict(zip(("qid", "cid", "similarity"), map(np.concatenate, zip(*out)))))
+
+    # Regions with a long list and regions that many queries open are cut into blocks; one row for each region is broadcast.
+    blocks = [F.broadcast(rows.groupBy("region").agg(F.greatest(F.lit(1), F.round(F.count("*") / block_rows)).cast("int").alias(name)))
+              for rows, name in ((opened, "query_blocks"), (placed, "row_blocks"))]
     sides = []
-    for rows, own, other in ((opened, "query_block", "row_block"), (listed.select("id", "vector", "list"), "row_block", "query_block")):
-        sized = rows.join(blocks[0], "list").join(blocks[1], "list")
+    for rows, own, other in ((opened, "query_block", "row_block"), (placed, "row_block", "query_block")):
+        sized = rows.join(blocks[0], "region").join(blocks[1], "region")
         sides.append(sized.withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
                      .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                     .select("id", "vector", "list", "query_block", "row_block").groupBy("list", "query_block", "row_block"))
+                     .select(*rows.columns, "query_block", "row_block").groupBy("region", "query_block", "row_block"))
     return sides[0].cogroup(sides[1]).applyInArrow(best, "qid long, cid long, similarity double")
 
 
 def search_lists(queries: DataFrame, listed: DataFrame, lists: Lists, k: int, exclude_self: bool = False,
-                 block_rows: int = LIST_ROWS) -> tuple[DataFrame, float]:
+                 block_rows: int | None = None) -> tuple[DataFrame, float]:
     """Exact `k` nearest rows of each query: ``qid, rank, cid, similarity``, ties to the smaller id.
 
     `queries` and `listed` hold unit vectors (:func:`unit_vectors`, :func:`deal_out`).  With
     `exclude_self`, rows with the query's id are no hits.  Also returns the share of all pairs that was
     compared.
+
+    Vectors move once for each block of `block_rows` rows that they are compared with.  By default there
+    are as many blocks as cores, so what moves grows with the rows, until blocks reach :data:`MOST_ROWS`.
     """
+    spark, total = queries.sparkSession, int(lists.rows.sum())
+    if block_rows is None:
+        block_rows = min(MOST_ROWS, max(LIST_ROWS, math.ceil(total / spark.sparkContext.defaultParallelism)))
+    region = _regions(lists, block_rows)
+    places = spark.createDataFrame(list(enumerate(region.tolist())), "list int, region int")
+    placed = listed.join(F.broadcast(places), "list").select("id", "vector", "list", "region")
     queries = queries.checkpoint()
-    near = _open(queries, lists, k + exclude_self).checkpoint()
-    first = _compare(near, listed, k, exclude_self, block_rows).checkpoint()
+    near = _open(queries, lists, region, k + exclude_self)
+    first = _compare(near, placed, k, exclude_self, block_rows).checkpoint()
     # Fewer hits than k rule nothing out.
     bars = first.groupBy("qid").agg(F.sort_array(F.collect_list("similarity"), asc=False).alias("s")).select(
         F.col("qid").alias("id"), F.when(F.size("s") >= k, F.get("s", F.lit(k - 1))).otherwise(-2.0).alias("bar"))
-    waiting = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(-2.0)))
-    far = _open(waiting, lists, k + exclude_self).checkpoint()
-    hits = first.unionByName(_compare(far, listed, k, exclude_self, block_rows))
-    opened = near.select("list").unionByName(far.select("list")).groupBy("list").count().collect()
-    pairs = queries.count() * int(lists.rows.sum())
+    waiting = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("bar", F.lit(-2.0))).checkpoint()
+    # What is opened holds many copies of the vectors; finding it again costs less than keeping it.
+    far = _open(waiting, lists, region, k + exclude_self)
+    hits = first.unionByName(_compare(far, placed, k, exclude_self, block_rows))
+    opened = near.select("lists").unionByName(far.select("lists")).select(F.explode("lists").alias("list")).groupBy("list").count().collect()
+    pairs = queries.count() * total
     compared = sum(row["count"] * int(lists.rows[row["list"]]) for row in opened)
     rank = F.row_number().over(Window.partitionBy("qid").orderBy(F.desc("similarity"), "cid"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("qid", "rank", "cid", "similarity"), compared / pairs if pairs else 0.0

@@ -51,6 +51,17 @@ def test_long_lists_are_compared_in_blocks(spark, clustered):
     assert _hits(vl.search_lists(vectors, listed, lists, 3, block_rows=30)[0]) == _hits(vl.search_lists(vectors, listed, lists, 3)[0])
 
 
+def test_vectors_move_once_for_all_lists_of_a_region(spark, clustered):
+    vectors = vl.unit_vectors(_frame(spark, clustered), "chunk_id", "embedding").checkpoint()
+    centres = vl.fit_centres(vectors, 40)
+    lists = vl.known_lists(centres, vl.summarise(vl.deal_out(vectors, centres)))
+    region = vl._regions(lists, 200)
+    # Nothing is ruled out, so each query opens every list that holds rows.
+    opened = vl._open(vectors.withColumn("bar", F.lit(-2.0)), lists, region, 0)
+    assert opened.count() == vectors.count() * (region.max() + 1) and region.max() + 1 <= 3
+    assert opened.select(F.explode("lists")).count() == vectors.count() * (lists.rows > 0).sum()
+
+
 def test_index_survives_appends(spark, clustered):
     store = tempfile.mkdtemp(prefix="run-")
     rng = np.random.default_rng(1)
