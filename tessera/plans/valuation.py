@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import features as fe
 from tessera.operators import models as md
 from tessera.operators.spatial import knn_join, neighbour_summary
-from tessera.plans.modelling import NN_COLS, NN_FEATURES, ModelNotFitted, model_features
+from tessera.plans.modelling import NN_COLS, NN_FEATURES, ModelNotFitted, model_features, state_columns
 from tessera.session import work_path
 from tessera.sources.publish import current_path, new_version_path, register_version
 from tessera.sources.tables import read_table
@@ -43,7 +43,8 @@ class SpatialPriceModel:
         model = cls(None, rows.select("row_id", "latitude", "longitude", *NN_COLS), medians, caps.area_cap, levels)
         described, names = model._described(rows, model._neighbours(rows))
         described = described.withColumn("label", F.log1p("unformattedPrice")).checkpoint()
-        model.trees = md.fit_boosted_regressor(described, names, "label", max_iter=max_iter, max_depth=max_depth, step_size=0.05, subsampling_rate=0.8)
+        model.trees = md.fit_boosted_regressor(described, names, "label", max_iter=max_iter, max_depth=max_depth, step_size=0.05, subsampling_rate=0.8,
+                                               exclusive=state_columns(levels))
         return model
 
     def _neighbours(self, rows: DataFrame) -> DataFrame:
